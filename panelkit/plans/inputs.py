@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelkit.catalog import PERIOD
 
 from panelkit.sources.tables import (
     current_panel, read_panel, read_products, read_provinces, read_roster, table_path,
@@ -13,9 +16,16 @@ def raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_panel(spark, table_path(data_dir, "panel_months"))
 
 
-def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current panel: latest load of every (customer, month)."""
-    return current_panel(raw_panel(spark, data_dir))
+def panel(spark: SparkSession, data_dir: str, months: list[str] | None = None) -> DataFrame:
+    """The current panel: latest load of every (customer, month).
+
+    ``months`` restricts it to those snapshots; the filter is applied before
+    deduplication (which is per month anyway) so it reaches the Parquet scan.
+    """
+    raw = raw_panel(spark, data_dir)
+    if months is not None:
+        raw = raw.where(F.col(PERIOD).isin(list(months)))
+    return current_panel(raw)
 
 
 def roster(spark: SparkSession, data_dir: str) -> DataFrame:
