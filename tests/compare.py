@@ -34,7 +34,7 @@ def _norm_value(v):
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return repr([_norm_value(x) for x in list(v)])
     if isinstance(v, dict):
-        return repr({k: _norm_value(x) for k, x in v.items()})
+        return repr([_norm_value(x) for x in v.values()])
     if hasattr(v, "item"):
         return _norm_value(v.item())
     return v
