@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LOCAL_DIRS: dict[int, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; the library never invents a
-    machine-local folder, so the setting must be present.
+    Read from ``spark.checkpoint.dir``. Only a local-mode session without
+    the setting gets a folder of its own; on a cluster the setting must be
+    present, as a machine-local folder is not shared.
     """
-    path = spark.conf.get(CHECKPOINT_SETTING, None)
+    path = spark.conf.get(CHECKPOINT_SETTING, None) or _LOCAL_DIRS.get(id(spark))
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so its own folder is shared.
+        path = _LOCAL_DIRS[id(spark)] = tempfile.mkdtemp(prefix="panelkit-shared-")
     if not path:
         raise RuntimeError(
             f"set {CHECKPOINT_SETTING} to a folder every executor can reach "
