@@ -60,3 +60,33 @@ def attribute_dynamics(spark: SparkSession, data_dir: str, at: str = TARGET, hor
 def adopter_training_set(spark: SparkSession, data_dir: str, at: str = TARGET) -> DataFrame:
     """Products each customer newly took up at T."""
     return features.adopter_training_set(panel(spark, data_dir), at)
+
+
+def build_feature_table(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
+    """Point-in-time features and the adoption label of every customer and
+    product at T."""
+    from panelkit.operators.feature_table import build_feature_table as build
+
+    return build(panel(spark, data_dir), at, horizon)
+
+
+def adoption_classifier(spark: SparkSession, data_dir: str, train_at: str = TARGET, test_at: str = "2016-05-28",
+                        model_dir: str | None = None) -> DataFrame:
+    """Fits the adoption base model on one month's features, saves it and
+    reports per-product AUC and counts on a later month."""
+    from pyspark.sql import functions as F
+
+    from panelkit.operators import classifier
+    from panelkit.operators.feature_table import build_feature_table as build
+    from panelkit.session import fresh_output_dir
+
+    cur = panel(spark, data_dir)
+    train = build(cur, train_at, HORIZON)
+    test = build(cur, test_at, HORIZON)
+    model = classifier.fit_adoption_model(train)
+    model.write().save(model_dir or fresh_output_dir(spark, "adoption_model"))
+    fitted = classifier.auc_by_item(classifier.score(model, train)).select(
+        "item_id", F.col("n").alias("n_train"), F.col("positives").alias("positives_train"), F.col("auc").alias("auc_train"))
+    held_out = classifier.auc_by_item(classifier.score(model, test)).select(
+        "item_id", F.col("n").alias("n_test"), F.col("positives").alias("positives_test"), F.col("auc").alias("auc_test"))
+    return fitted.join(held_out, "item_id", "full")
