@@ -34,7 +34,9 @@ def with_transitions(cur: DataFrame, flags: list[str] = FLAG_COLUMNS, key: str =
     before, 0 when there is no such row).
     """
     date_col = F.col(period) if dict(cur.dtypes)[period] == "date" else parse_date(period)
-    w = Window.partitionBy(key).orderBy("t")
+    # Ordering by the snapshot column (text or date: the same order as t)
+    # reuses the sort of the deduplication window instead of sorting again.
+    w = Window.partitionBy(key).orderBy(period)
     df = cur.withColumn("t", month_number(date_col)).withColumn("mask", flag_mask(flags))
     df = df.withColumns({"prev_mask": F.lag("mask").over(w), "prev_t": F.lag("t").over(w)})
     has_prev_row = F.col("prev_t").isNotNull()
