@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import cleaning
 from panelkit.plans.inputs import panel, roster
+from panelkit.session import materialize
 
 
 def repair_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +26,7 @@ def fill_join_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income filled by province median, then overall median, flagged."""
-    return cleaning.impute_income(panel(spark, data_dir))
+    return cleaning.impute_income(materialize(spark, panel(spark, data_dir)))
 
 
 def canonical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +36,9 @@ def canonical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current panel with every predictor repaired."""
-    return cleaning.clean_panel(panel(spark, data_dir))
+    return cleaning.clean_panel(materialize(spark, panel(spark, data_dir)))
 
 
 def clean_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring month repaired with statistics fitted on the panel."""
-    return cleaning.clean_roster(panel(spark, data_dir), roster(spark, data_dir))
+    return cleaning.clean_roster(materialize(spark, panel(spark, data_dir)), roster(spark, data_dir))

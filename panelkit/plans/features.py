@@ -67,7 +67,9 @@ def build_feature_table(spark: SparkSession, data_dir: str, at: str = TARGET, ho
     product at T."""
     from panelkit.operators.feature_table import build_feature_table as build
 
-    return build(panel(spark, data_dir), at, horizon)
+    from panelkit.session import materialize
+
+    return build(materialize(spark, panel(spark, data_dir)), at, horizon)
 
 
 def adoption_classifier(spark: SparkSession, data_dir: str, train_at: str = TARGET, test_at: str = "2016-05-28",
@@ -80,7 +82,9 @@ def adoption_classifier(spark: SparkSession, data_dir: str, train_at: str = TARG
     from panelkit.operators.feature_table import build_feature_table as build
     from panelkit.session import fresh_output_dir
 
-    cur = panel(spark, data_dir)
+    from panelkit.session import materialize
+
+    cur = materialize(spark, panel(spark, data_dir))
     train = build(cur, train_at, HORIZON)
     test = build(cur, test_at, HORIZON)
     model = classifier.fit_adoption_model(train)

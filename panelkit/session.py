@@ -35,3 +35,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(spark: SparkSession, df, name: str = "table"):
+    """Writes ``df`` once as a Parquet table in a new folder under the shared
+    folder and returns a DataFrame reading it, cutting the lineage.
+
+    Used where many statistics are taken from the same expensive input (the
+    deduplicated panel): its shuffle then runs once instead of once per
+    statistic, each statistic reads only the columns it needs, and the files
+    survive the loss of any executor."""
+    path = fresh_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

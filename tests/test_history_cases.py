@@ -102,3 +102,24 @@ def test_prerequisite_counterexample_breaks_rule(spark):
              {"ncodpers": 2, "fecha_dato": snapshot(T0 + 1), a: 0, b: 1}]
     rule = adoption.prerequisite_rules(current_panel(panel_rows(spark, rows))).where("item_a = 0 AND item_b = 1").first()
     assert not rule["is_rule"] and rule["violations"] == 1
+
+
+def test_feature_table_matches_standalone_queries(spark, small_dir):
+    from panelkit.plans.inputs import panel
+
+    cur = panel(spark, small_dir)
+    table = build_feature_table(cur, "2015-06-28", 5)
+    keys = ["ncodpers", "item_id"]
+    counts = features.flank_counts(cur, "2015-06-28", 5)
+    recency = features.flank_recency(cur, "2015-06-28", 5)
+    mine = table.select(*keys, "pos_count", "neg_count", "pos_last", "pos_second", "neg_last", "neg_second")
+    theirs = counts.join(recency, keys)
+    assert mine.exceptAll(theirs.select(*mine.columns)).count() == 0
+    assert theirs.select(*mine.columns).exceptAll(mine).count() == 0
+    lag_cols = [f"{s}_flanks_lag{k}" for s in ("pos", "neg") for k in features.FLANK_LAGS]
+    lags = features.total_flank_lags(cur).where("fecha_dato = DATE'2015-06-28'").select("ncodpers", *lag_cols)
+    mine = table.where("item_id = 0").select("ncodpers", *lag_cols)
+    assert mine.exceptAll(lags).count() == 0 and lags.exceptAll(mine).count() == 0
+    labels = table.where("label = 1").select("ncodpers", "item_id")
+    adopters = features.adopter_training_set(cur, "2015-06-28").select("ncodpers", "item_id")
+    assert labels.exceptAll(adopters).count() == 0 and adopters.exceptAll(labels).count() == 0
