@@ -99,3 +99,13 @@ def test_approximate_profiles_are_close(spark, medium_dir):
         qs.sort()
         assert [q for q, _ in qs] == [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
         assert all(a[1] <= b[1] for a, b in zip(qs, qs[1:]))
+
+
+def test_sample_equals_the_n_smallest_hashes(spark, small_dir):
+    raw = raw_panel(spark, small_dir)
+    ids = raw.select("ncodpers").distinct()
+    everyone = ids.count()
+    ranked = [r[0] for r in ids.orderBy(F.xxhash64(F.lit(9), F.col("ncodpers")), "ncodpers").collect()]
+    for n in (1, 7, 50, everyone - 1, everyone):
+        got = {r[0] for r in loading.sample_customers(raw, n, seed=9).select("ncodpers").distinct().collect()}
+        assert got == set(ranked[:n])
