@@ -15,9 +15,11 @@ events; the counts are the sums of all differences, so a replayed batch
 from __future__ import annotations
 
 import os
+import sys
 from collections import Counter
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,7 +85,11 @@ def customer_change_function(flags: list[str] = FLAG_COLUMNS):
 
 
 def change_stream(stream: DataFrame, flags: list[str] = FLAG_COLUMNS) -> DataFrame:
-    """Streaming per-customer change records (see the module description)."""
+    """Streaming per-customer change records (see the module description).
+
+    The state function and its helpers are shipped to the Python workers by
+    value, so the workers need pandas but not this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     slim = stream.select(KEY, PERIOD, F.unix_micros(F.col(LOADED_AT)).alias("load_us"), flag_mask(flags).alias("mask"))
     return slim.groupBy(KEY).applyInPandasWithState(
         customer_change_function(flags), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout,
