@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelkit.operators import features, households
+from panelkit.operators import classifier, features, households
+from panelkit.operators.feature_table import build_feature_table as build
 from panelkit.plans.inputs import panel, raw_panel, roster
+from panelkit.session import fresh_output_dir, materialize
 
 TARGET = "2015-06-28"
 HORIZON = 5
@@ -65,10 +68,6 @@ def adopter_training_set(spark: SparkSession, data_dir: str, at: str = TARGET) -
 def build_feature_table(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
     """Point-in-time features and the adoption label of every customer and
     product at T."""
-    from panelkit.operators.feature_table import build_feature_table as build
-
-    from panelkit.session import materialize
-
     return build(materialize(spark, panel(spark, data_dir)), at, horizon)
 
 
@@ -76,14 +75,6 @@ def adoption_classifier(spark: SparkSession, data_dir: str, train_at: str = TARG
                         model_dir: str | None = None) -> DataFrame:
     """Fits the adoption base model on one month's features, saves it and
     reports per-product AUC and counts on a later month."""
-    from pyspark.sql import functions as F
-
-    from panelkit.operators import classifier
-    from panelkit.operators.feature_table import build_feature_table as build
-    from panelkit.session import fresh_output_dir
-
-    from panelkit.session import materialize
-
     cur = materialize(spark, panel(spark, data_dir))
     train = build(cur, train_at, HORIZON)
     test = build(cur, test_at, HORIZON)
