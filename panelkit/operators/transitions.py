@@ -32,12 +32,18 @@ def with_transitions(cur: DataFrame, flags: list[str] = FLAG_COLUMNS, key: str =
     the calendar month before), ``added_mask``/``dropped_mask`` against the
     previous row and ``new_mask`` (items new against the calendar month
     before, 0 when there is no such row).
+
+    A ``mask`` column already on ``cur`` (packed from ``flags``) is used as
+    is, so callers can pack the flags before the deduplication shuffle and
+    move one integer per row instead of the wide flag columns.
     """
     date_col = F.col(period) if dict(cur.dtypes)[period] == "date" else parse_date(period)
     # Ordering by the snapshot column (text or date: the same order as t)
     # reuses the sort of the deduplication window instead of sorting again.
     w = Window.partitionBy(key).orderBy(period)
-    df = cur.withColumn("t", month_number(date_col)).withColumn("mask", flag_mask(flags))
+    if "mask" not in cur.columns:
+        cur = cur.withColumn("mask", flag_mask(flags))
+    df = cur.withColumn("t", month_number(date_col))
     df = df.withColumns({"prev_mask": F.lag("mask").over(w), "prev_t": F.lag("t").over(w)})
     has_prev_row = F.col("prev_t").isNotNull()
     has_prev_month = F.coalesce(F.col("prev_t") == F.col("t") - 1, F.lit(False))

@@ -5,37 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import adoption
-from panelkit.plans.inputs import panel, products, raw_panel, roster
+from panelkit.plans.inputs import masked_panel, panel, products, raw_panel, roster
 
 
 def new_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer, month and item: is the product new against the month before."""
-    return adoption.new_products(panel(spark, data_dir))
+    return adoption.new_products(masked_panel(spark, data_dir))
 
 
 def adoption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """New products per month and item, with their share of the month."""
-    return adoption.adoption_trend(panel(spark, data_dir))
+    return adoption.adoption_trend(masked_panel(spark, data_dir))
 
 
 def seasonal_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's adoption mix differs from that of the other months."""
-    return adoption.seasonal_divergence(panel(spark, data_dir))
+    return adoption.seasonal_divergence(masked_panel(spark, data_dir))
 
 
 def adoption_given_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of adopting b given a was owned the month before."""
-    return adoption.adoption_given_ownership(panel(spark, data_dir))
+    return adoption.adoption_given_ownership(masked_panel(spark, data_dir))
 
 
 def prerequisite_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item pairs where b is only adopted with a owned before or adopted along."""
-    return adoption.prerequisite_rules(panel(spark, data_dir))
+    return adoption.prerequisite_rules(masked_panel(spark, data_dir))
 
 
 def co_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items adopted together in a customer-month: support, confidence, lift."""
-    return adoption.co_adoption(panel(spark, data_dir))
+    return adoption.co_adoption(masked_panel(spark, data_dir))
 
 
 def adopter_profile(spark: SparkSession, data_dir: str, at: str = "2015-06-28") -> DataFrame:
@@ -45,7 +45,7 @@ def adopter_profile(spark: SparkSession, data_dir: str, at: str = "2015-06-28")
 
 def adoption_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adoption rate per province and product."""
-    return adoption.adoption_by_province(panel(spark, data_dir), products(spark, data_dir))
+    return adoption.adoption_by_province(masked_panel(spark, data_dir, ("nomprov",)), products(spark, data_dir))
 
 
 def monthly_penetration(spark: SparkSession, data_dir: str) -> DataFrame:

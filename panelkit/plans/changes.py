@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import changes
-from panelkit.plans.inputs import panel, products, raw_panel
+from panelkit.plans.inputs import masked_panel, panel, products, raw_panel
 from panelkit.sources.tables import with_period_date
 
 
 def change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product each customer added or dropped against their previous row."""
-    return changes.change_events(panel(spark, data_dir))
+    return changes.change_events(masked_panel(spark, data_dir))
 
 
 def monthly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers adding and dropping each product per month."""
-    return changes.monthly_change_counts(panel(spark, data_dir))
+    return changes.monthly_change_counts(masked_panel(spark, data_dir))
 
 
 def period_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +31,4 @@ def product_holdings_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: history span, products held at the end, additions and drops."""
-    return changes.customer_product_summary(panel(spark, data_dir))
+    return changes.customer_product_summary(masked_panel(spark, data_dir))

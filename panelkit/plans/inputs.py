@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.catalog import PERIOD
+from panelkit.catalog import FLAG_COLUMNS, KEY, LOADED_AT, PERIOD
+from panelkit.functions.flags import flag_mask
 
 from panelkit.sources.tables import (
     current_panel, read_panel, read_products, read_provinces, read_roster, table_path,
@@ -28,6 +29,19 @@ def panel(spark: SparkSession, data_dir: str, months: list[str] | None = None) -
     return current_panel(raw)
 
 
+def masked_panel(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """The current panel narrowed to customer, snapshot, ``columns`` and the
+    packed ownership ``mask`` of the flag columns.
+
+    The flags are packed into one integer before deduplication, so the
+    exchange by customer carries a few narrow columns instead of the 24 flag
+    columns; jobs that only look at ownership changes start from this.
+    """
+    raw = raw_panel(spark, data_dir)
+    slim = raw.select(KEY, PERIOD, LOADED_AT, *columns, flag_mask(FLAG_COLUMNS).alias("mask"))
+    return current_panel(slim)
+
+
 def roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_roster(spark, table_path(data_dir, "roster_month"))
 
