@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import classifier, features, households
 from panelkit.operators.feature_table import build_feature_table as build
-from panelkit.plans.inputs import panel, raw_panel, roster
+from panelkit.plans.inputs import masked_panel, panel, raw_panel, roster
 from panelkit.session import fresh_output_dir, materialize
 
 TARGET = "2015-06-28"
@@ -16,17 +16,17 @@ HORIZON = 5
 
 def flank_recency(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
     """Months since each product's last two adoptions and drops before T."""
-    return features.flank_recency(panel(spark, data_dir), at, horizon)
+    return features.flank_recency(masked_panel(spark, data_dir), at, horizon)
 
 
 def flank_counts(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
     """Adoptions and drops of each product in the window before T."""
-    return features.flank_counts(panel(spark, data_dir), at, horizon)
+    return features.flank_counts(masked_panel(spark, data_dir), at, horizon)
 
 
 def total_flank_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total adoptions and drops at lags 1-6 and 12 for every customer-month."""
-    return features.total_flank_lags(panel(spark, data_dir))
+    return features.total_flank_lags(masked_panel(spark, data_dir))
 
 
 def infer_households(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def attribute_dynamics(spark: SparkSession, data_dir: str, at: str = TARGET, hor
 
 def adopter_training_set(spark: SparkSession, data_dir: str, at: str = TARGET) -> DataFrame:
     """Products each customer newly took up at T."""
-    return features.adopter_training_set(panel(spark, data_dir), at)
+    return features.adopter_training_set(masked_panel(spark, data_dir), at)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
