@@ -14,14 +14,20 @@ TARGET = "2015-06-28"
 HORIZON = 5
 
 
+def _months_before(at: str, horizon: int):
+    """Scan filter for the snapshots of months T - horizon .. T."""
+    T = features.month_of(at)
+    return features.snapshot_range_filter(T - horizon, T)
+
+
 def flank_recency(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
     """Months since each product's last two adoptions and drops before T."""
-    return features.flank_recency(masked_panel(spark, data_dir), at, horizon)
+    return features.flank_recency(masked_panel(spark, data_dir, where=_months_before(at, horizon)), at, horizon)
 
 
 def flank_counts(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
     """Adoptions and drops of each product in the window before T."""
-    return features.flank_counts(masked_panel(spark, data_dir), at, horizon)
+    return features.flank_counts(masked_panel(spark, data_dir, where=_months_before(at, horizon)), at, horizon)
 
 
 def total_flank_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +63,12 @@ def encode_nominal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_dynamics(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
     """How relation, activity, segment and type changed before T."""
-    return features.attribute_dynamics(panel(spark, data_dir), at, horizon)
+    return features.attribute_dynamics(panel(spark, data_dir, where=_months_before(at, horizon)), at, horizon)
 
 
 def adopter_training_set(spark: SparkSession, data_dir: str, at: str = TARGET) -> DataFrame:
     """Products each customer newly took up at T."""
-    return features.adopter_training_set(masked_panel(spark, data_dir), at)
+    return features.adopter_training_set(masked_panel(spark, data_dir, where=_months_before(at, 1)), at)
 
 
 def build_feature_table(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
