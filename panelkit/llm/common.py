@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
 BROADCAST_ROWS = 100_000
+SLICE_BYTES = 4 << 20
+FOLDS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +43,20 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on, how: str = "left") -> Da
 def unit_random(*keys) -> Column:
     """A reproducible pseudo-random number in [0, 1) drawn from ``keys``."""
     return F.xxhash64(*keys).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a labelled row is kept for judging models and not for fitting them: one in five."""
+    return F.crc32(F.col(key).cast("string")) % FOLDS == 0
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about ``size`` bytes of ``text``, one row at
+    least, so that vectorised work on them needs little memory."""
+    for batch in batches:
+        taken = pc.cumulative_sum(pc.fill_null(pc.binary_length(batch[text]), 0).cast(pa.int64())).to_numpy()
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(taken.searchsorted((taken[at - 1] if at else 0) + size, "right")))
+            yield batch.slice(at, end - at)
+            at = end
