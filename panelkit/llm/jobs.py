@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import line_rules, mixing, simhash, url_trust
-from panelkit.llm.common import read_table
+from panelkit.llm import language, licences, line_rules, mixing, neighbours, quality_model, simhash, url_trust
+from panelkit.llm.common import held_out, read_table
 
 URL_RULES = [
     url_trust.Rule("org/", allow=True),
@@ -43,3 +43,35 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, bits=4)
     return rows.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                        "component_id")
+
+
+def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors most like every fiftieth vector, by integer inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), neighbours.integer_vectors("embedding").alias("vector"))
+    found = neighbours.nearest(vectors.where(F.col("id") % 50 == 0), vectors, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality_model.fit_quality(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    return quality_model.score_quality(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score",
+        (F.col("score") >= quality_model.GOOD_FROM).cast("int").alias("predicted"))
+
+
+def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in each document; ``licence`` is the one that fits best."""
+    rows = licences.find_licences(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    best = F.array_max(F.transform("licences", lambda x: F.struct(x["dice"], x["licence"])))
+    return rows.select("doc_id", best["licence"].alias("licence"), best["dice"].alias("dice"), "licences")
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main language of each document, learned from four fifths of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    model = language.fit_languages(docs.where(~held_out()))
+    return language.identify_languages(docs, model).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), F.col("lang").alias("lang_pred"), "score")

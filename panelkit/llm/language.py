@@ -13,7 +13,6 @@ them to texts that switch languages.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.common import text_slices, unit_random
 
-SAMPLE_ROWS = 150
+SAMPLE_ROWS = 100
 SAMPLE_CHARS = 20_000
 LEXICON_WORDS = 500
 HASH_BITS = 16
@@ -180,7 +179,7 @@ def _switching_text(languages: np.ndarray, counts: np.ndarray, rng: np.random.Ge
     return order, label[order]
 
 
-def fit_model(texts: pa.Array, labels: list[str], steps: int = 40, rate: float = 0.5, shrink: float = 1e-6,
+def fit_model(texts: pa.Array, labels: list[str], steps: int = 25, rate: float = 0.5, shrink: float = 1e-6,
               seed: int = 7) -> LanguageModel:
     """Fits the field to texts of one known language each, by adaptive gradient
     ascent on the conditional likelihood of all word labels. Deterministic."""

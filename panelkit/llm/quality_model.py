@@ -64,7 +64,6 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     word_row = row[starts]
     words = np.bincount(word_row, minlength=len(texts))
     # A word's hash is the sum of its bytes, each times an odd power that follows its place in the word.
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))) if len(starts) else data
     if len(starts):
         body = data[starts[0]:].astype(np.uint64)
         place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
