@@ -3,11 +3,27 @@ whole table of ``data_dir`` and returns its full result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import language, licences, line_rules, mixing, neighbours, quality_model, simhash, url_trust
-from panelkit.llm.common import held_out, read_table
+from panelkit.llm import (
+    language,
+    licences,
+    line_rules,
+    mixing,
+    neighbours,
+    packing,
+    quality_model,
+    simhash,
+    url_trust,
+    warc,
+)
+from panelkit.llm.common import held_out, join_lookup, read_table
+from panelkit.session import fresh_output_dir, materialize
+
+PAGE_RECORD = "urn:page:"
 
 URL_RULES = [
     url_trust.Rule("org/", allow=True),
@@ -75,3 +91,53 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(docs.where(~held_out()))
     return language.identify_languages(docs, model).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in sequences of 2048 tokens, with a checksum of its ids.
+
+    ``tokenizers`` is the folder of the vocabulary file, by default that named by TOKENIZER_DIR.
+    """
+    return digest_pieces(packing.pack(read_table(spark, data_dir, "documents"), vocabulary(tokenizers)))
+
+
+def vocabulary(folder: str | None = None) -> str:
+    """Path of the vocabulary that documents are packed with."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def digest_pieces(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum in place of their ids."""
+    return pieces.select(F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives and returns what these say of each page.
+
+    A page whose html another page with a smaller id has too becomes a revisit
+    of that page, whose record alone holds the payload.
+    """
+    html = F.coalesce("html", F.lit(""))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", html.alias("html"), warc.sha1_base32(html).alias("digest"))
+    first = pages.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    refers = pages.select("page_id", "digest").join(first, "digest").where("page_id > first_id").select(
+        F.col("page_id").alias("_id"), "first_id")
+    refers = materialize(spark, refers, "page-revisits")
+    rows = join_lookup(pages, refers, F.col("page_id") == F.col("_id"))
+    record = F.concat(F.lit(PAGE_RECORD), F.col("page_id").cast("string"))
+    records = rows.select(
+        F.coalesce(record, F.lit(PAGE_RECORD)).alias("id"),
+        F.when(F.col("first_id").isNull(), "response").otherwise("revisit").alias("type"), "url",
+        F.concat(F.lit(PAGE_RECORD), F.col("first_id").cast("string")).alias("refers_to"), "digest",
+        F.octet_length("html").cast("long").alias("payload_bytes"),
+        F.when(F.col("first_id").isNull(), F.col("html").cast("binary")).alias("payload"))
+    folder = fresh_output_dir(spark, "warc")
+    warc.write_archives(records, folder)
+
+    def page(column: str):
+        return F.expr(f"try_cast(substr({column}, {len(PAGE_RECORD) + 1}) as long)")
+
+    return warc.read_archives(spark, folder, payloads=False).select(
+        page("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"),
+        F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))

@@ -139,24 +139,33 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
                 quality: str = "quality") -> QualityModel:
     """Fits the model to every row of ``docs`` with a label 0 or 1 in ``labels``.
 
-    Tasks send sums and products of the statistics only, a few kilobytes each.
+    Only keys and statistics are shuffled, no texts, and each task sends back
+    sums and products of the statistics, a few kilobytes.
     """
-    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text")).join(
-        labels.where(F.col(quality).isin(0, 1)).select(F.col(key).alias("_key"), F.col(quality).alias("good")), "_key")
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            values = text_statistics(batch["text"])
+            offsets = np.arange(len(values) + 1, dtype=np.int32) * len(STATISTICS)
+            yield pa.record_batch([batch["key"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.ravel()))],
+                                  names=["key", "statistics"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width = len(STATISTICS) + 1
         total = np.zeros((2, width, width))
-        for batch in text_slices(batches, "text"):
-            one = np.hstack([np.ones((batch.num_rows, 1)), text_statistics(batch["text"])])
-            good = batch["good"].to_numpy(zero_copy_only=False)
+        for batch in batches:
+            one = np.ones((batch.num_rows, width))
+            one[:, 1:] = batch["statistics"].flatten().to_numpy().reshape(-1, width - 1)
+            good = batch["good"].to_numpy()
             for c in (0, 1):
                 total[c] += one[good == c].T @ one[good == c]
-        at = np.arange(total.size)
-        yield pa.record_batch([pa.array(at), pa.array(total.ravel())], names=["cell", "value"])
+        yield pa.record_batch([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["cell", "value"])
 
-    cells = rows.select("text", F.col("good").cast("int").alias("good")).mapInArrow(add_up, "cell long, value double")
     width = len(STATISTICS) + 1
+    rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
+    known = labels.where(F.col(quality).isin(0, 1)).select(
+        F.col(key).cast("string").alias("key"), F.col(quality).cast("int").alias("good"))
+    rows = rows.mapInArrow(measure, "key string, statistics array<double>").join(known, "key")
+    cells = rows.select("statistics", "good").mapInArrow(add_up, "cell long, value double")
     total = np.zeros(2 * width * width)
     for cell, value in cells.groupBy("cell").agg(F.sum("value")).collect():  # one row for each pair of statistics
         total[cell] = value

@@ -223,7 +223,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = MAX_BITS
                          text: str = "text") -> DataFrame:
     """``docs`` with one document of each group, that with the smallest id.
     Repeated rows of it count as one; rows with a null id stay."""
-    first = near_duplicates(docs, shingle, bits, key, text).where("id = component_id").select(
-        F.col("id").alias("_id")).distinct()
-    kept = docs.join(first, F.col(key) == F.col("_id")).dropDuplicates(["_id"]).drop("_id")
-    return kept.unionByName(docs.where(F.col(key).isNull()))
+    first = near_duplicates(docs, shingle, bits, key, text).where("id = component_id")
+    first = first.groupBy(F.col("id").alias("_id")).agg(F.count("*").alias("_rows"))
+    kept = join_lookup(docs, materialize(docs.sparkSession, first, "simhash-kept"), F.col(key) == F.col("_id"), "inner")
+    once = kept.where("_rows = 1").unionByName(kept.where("_rows > 1").dropDuplicates(["_id"]))
+    return once.select(docs.columns).unionByName(docs.where(F.col(key).isNull()))

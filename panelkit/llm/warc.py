@@ -25,7 +25,8 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceArrowWriter,
@@ -48,6 +49,13 @@ BATCH_BYTES = 16 << 20
 BATCH_ROWS = 10_000
 
 
+def sha1_base32(value: Column) -> Column:
+    """The bare upper-case base32 SHA-1 of a text's UTF-8 or of binary data, as archives name payloads."""
+    digits = F.sha1(value.cast("binary"))
+    groups = [F.lpad(F.conv(F.substring(digits, at, 5), 16, 32), 4, "0") for at in range(1, 41, 5)]
+    return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
 def encode_record(record: dict) -> bytes:
     """One record as a gzip member. ``record`` has the fields of ``SCHEMA``."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % (
@@ -224,7 +232,7 @@ class WarcWriter(DataSourceArrowWriter):
         files, top = fs.FileSystem.from_uri(self.path)
         name = posixpath.join(top, "_pending", f"{uuid.uuid4().hex}.warc.gz")
         files.create_dir(posixpath.dirname(name), recursive=True)
-        with files.open_output_stream(name, buffer_size=READ_BYTES) as out:
+        with files.open_output_stream(name, compression=None, buffer_size=READ_BYTES) as out:
             for batch in iterator:
                 for i in range(batch.num_rows):
                     out.write(encode_record({k: c[i].as_py() for k, c in zip(batch.schema.names, batch.columns)}))
