@@ -16,7 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
 BROADCAST_ROWS = 100_000
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 FOLDS = 5
 
 

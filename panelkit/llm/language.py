@@ -131,6 +131,7 @@ def forward_backward(scores: np.ndarray, first: np.ndarray,
     own = np.ascontiguousarray(own.reshape(rows, STRETCH, k).transpose(1, 0, 2))
     fresh = np.zeros(rows * STRETCH, bool)
     fresh[:n] = first
+    fresh[n:n + 1] = True  # what fills the last stretch sends nothing back
     fresh = np.ascontiguousarray(fresh.reshape(rows, STRETCH).T)
     step = np.exp(transitions - transitions.max()).astype(np.float32)
 

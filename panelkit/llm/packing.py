@@ -29,7 +29,7 @@ from panelkit.session import materialize
 
 SEQUENCE = 2048
 END = 1
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 200_000
 
 SPACE, LETTER, MARK = 1, 2, 3
 _KIND = np.zeros(256, np.uint8)
@@ -51,15 +51,15 @@ class WordTokenizer:
         self.whole = Tokenizer.from_file(path)
         # Lower-case ASCII letters stand for themselves; for them the model alone gives the same ids.
         self.bare = Tokenizer(self.whole.model)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, words: list[bytes]) -> list[np.ndarray]:
+    def _encode(self, words: list[bytes]) -> list[bytes]:
         plain = [w.isalpha() and w.isascii() for w in words]
         lower = iter(self.bare.encode_batch_fast(
             [w.lower().decode() for w, p in zip(words, plain) if p], add_special_tokens=False))
         other = iter(self.whole.encode_batch_fast(
             [w.decode() for w, p in zip(words, plain) if not p], add_special_tokens=False))
-        return [np.array(next(lower if p else other).ids, np.uint32) for p in plain]
+        return [np.array(next(lower if p else other).ids, np.uint32).tobytes() for p in plain]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts behind each other, and the number of ids of each text."""
@@ -86,13 +86,13 @@ class WordTokenizer:
         new = list({w for w in words if w not in self.known})
         self.known.update(zip(new, self._encode(new)))
         ids = [self.known[w] for w in words]
-        sizes = np.array([len(x) for x in ids])
+        sizes = np.array([len(x) // 4 for x in ids])
         which = pieces.indices.to_numpy()
         counts = sizes[which]
         total = np.append(0, np.cumsum(counts))
         first = np.append(0, np.cumsum(sizes)[:-1])
         at = np.repeat(first[which] - total[:-1], counts) + np.arange(total[-1])
-        return np.concatenate(ids)[at], np.diff(total[np.searchsorted(starts, ends)])
+        return np.frombuffer(b"".join(ids), np.uint32)[at], np.diff(total[np.searchsorted(starts, ends)])
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end: int = END, key: str = "doc_id", text: str = "text",
