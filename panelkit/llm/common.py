@@ -17,6 +17,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 
 BROADCAST_ROWS = 100_000
 SLICE_BYTES = 1 << 20
+TEXT_ROWS = 2000
 FOLDS = 5
 
 
@@ -60,3 +61,10 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_
             end = max(at + 1, int(taken.searchsorted((taken[at - 1] if at else 0) + size, "right")))
             yield batch.slice(at, end - at)
             at = end
+        pa.default_memory_pool().release_unused()  # workers stay for later tasks
+
+
+def map_texts(rows: DataFrame, function, schema: str) -> DataFrame:
+    """``mapInArrow`` over rows with whole texts, of which Spark then hands over few at a time."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+    return rows.mapInArrow(function, schema)

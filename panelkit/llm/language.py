@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.common import text_slices, unit_random
+from panelkit.llm.common import map_texts, text_slices, unit_random
 
 SAMPLE_ROWS = 100
 SAMPLE_CHARS = 20_000
@@ -301,4 +301,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
                                   names=["id", "lang", "score", "spans"])
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(label, f"id long, lang string, score double, spans {SPANS}")
+    return map_texts(rows, label, f"id long, lang string, score double, spans {SPANS}")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from panelkit.llm.common import join_lookup, text_slices
+from panelkit.llm.common import join_lookup, map_texts, text_slices
 from panelkit.session import materialize
 
 SEQUENCE = 2048
@@ -120,7 +120,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int = END, key: str = "doc_id
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(source).cast("string").alias("source"),
                        F.col(text).alias("text"))
-    return rows.mapInArrow(encode, "id long, source string, tokens long, ids binary, task int, before long")
+    return map_texts(rows, encode, "id long, source string, tokens long, ids binary, task int, before long")
 
 
 class Rounds:
@@ -210,5 +210,5 @@ def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end: int = E
     same_queue = F.col("source").eqNullSafe(F.col("_source")) & (F.col("task") == F.col("_task"))
     placed = join_lookup(rows, tasks.drop("tokens"), same_queue, "inner").select(
         "id", "source", "tokens", "ids", (F.col("ahead") + F.col("before")).alias("begin"))
-    return placed.mapInArrow(cut, "id long, source string, start long, length long, doc_tokens long, "
+    return map_texts(placed, cut, "id long, source string, start long, length long, doc_tokens long, "
                                   "sequence_id long, offset long, ids binary")

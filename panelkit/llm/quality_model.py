@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.common import text_slices
+from panelkit.llm.common import map_texts, text_slices
 
 GOOD_FROM = 0.3
 POOLED_SHARE = 0.1
@@ -164,7 +164,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
     known = labels.where(F.col(quality).isin(0, 1)).select(
         F.col(key).cast("string").alias("key"), F.col(quality).cast("int").alias("good"))
-    rows = rows.mapInArrow(measure, "key string, statistics array<double>").join(known, "key")
+    rows = map_texts(rows, measure, "key string, statistics array<double>").join(known, "key")
     cells = rows.select("statistics", "good").mapInArrow(add_up, "cell long, value double")
     total = np.zeros(2 * width * width)
     for cell, value in cells.groupBy("cell").agg(F.sum("value")).collect():  # one row for each pair of statistics
@@ -183,4 +183,4 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", colu
 
     rows = docs.drop(column)
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in rows.schema)
-    return rows.mapInArrow(score, f"{fields}, `{column}` double")
+    return map_texts(rows, score, f"{fields}, `{column}` double")

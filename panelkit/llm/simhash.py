@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm.common import join_lookup
+from panelkit.llm.common import join_lookup, map_texts
 from panelkit.llm.components import connect
 from panelkit.session import materialize
 
@@ -72,7 +72,7 @@ def with_fingerprints(docs: DataFrame, shingle: int, key: str = "doc_id", text:
             yield pa.record_batch([batch["id"], pa.array(prints.view(np.int64))], names=["id", "fingerprint"])
 
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    return rows.mapInArrow(compute, "id long, fingerprint long")
+    return map_texts(rows, compute, "id long, fingerprint long")
 
 
 def golay_tables() -> tuple[np.ndarray, np.ndarray]:
@@ -225,6 +225,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = MAX_BITS
     Repeated rows of it count as one; rows with a null id stay."""
     first = near_duplicates(docs, shingle, bits, key, text).where("id = component_id")
     first = first.groupBy(F.col("id").alias("_id")).agg(F.count("*").alias("_rows"))
-    kept = join_lookup(docs, materialize(docs.sparkSession, first, "simhash-kept"), F.col(key) == F.col("_id"), "inner")
+    # Both sides grow with the documents, so neither is broadcast.
+    kept = docs.join(first.hint("merge"), F.col(key) == F.col("_id"))
     once = kept.where("_rows = 1").unionByName(kept.where("_rows > 1").dropDuplicates(["_id"]))
     return once.select(docs.columns).unionByName(docs.where(F.col(key).isNull()))
