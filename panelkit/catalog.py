@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import types as T
 
@@ -60,14 +59,3 @@ ROSTER_SCHEMA = T.StructType(
 )
 
 N_ITEMS = len(FLAG_COLUMNS)
-
-
-# Unanchored pattern that picks out the ownership flags by name.
-FLAG_PATTERN = r"ind_+.*ult.*"
-
-
-def matching_columns(columns: list[str], pattern: str = FLAG_PATTERN) -> list[str]:
-    """Columns whose name contains a match of ``pattern`` (unanchored, unlike
-    ``DataFrame.colRegex``), in their original order."""
-    rx = re.compile(pattern)
-    return [c for c in columns if rx.search(c)]

@@ -152,7 +152,8 @@ def co_adoption(cur: DataFrame, flags: list[str] = FLAG_COLUMNS) -> DataFrame:
         F.col("both").cast("bigint"), F.col("n_a").cast("bigint"), F.col("n_b").cast("bigint"),
         (F.col("both") / F.col("N")).cast("double").alias("support"),
         (F.col("both") / F.col("n_a")).cast("double").alias("confidence"),
-        (F.col("both") * F.col("N") / (F.col("n_a") * F.col("n_b"))).cast("double").alias("lift"),
+        # As doubles: products of two counts can exceed a bigint.
+        (F.col("both").cast("double") * F.col("N") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
     )
 
 
@@ -179,13 +180,6 @@ def adopter_profile(cur: DataFrame, at: str = "2015-06-28", flags: list[str] = F
                         F.col("v.value").alias("value")).agg(F.count(F.lit(1)).alias("adopters"))
 
 
-def previous_snapshot(at: str) -> str:
-    """Snapshot text of the calendar month before ``at`` (same day of month)."""
-    y, m, d = (int(x) for x in at.split("-"))
-    y, m = (y - 1, 12) if m == 1 else (y, m - 1)
-    return f"{y:04d}-{m:02d}-{d:02d}"
-
-
 def adoption_by_province(cur: DataFrame, products: DataFrame, flags: list[str] = FLAG_COLUMNS) -> DataFrame:
     """Adoption rate per province and item over every month with a prior month.
 

@@ -85,6 +85,6 @@ def approx_income_quantiles(cur: DataFrame, qs: list[float] = DECILES, accuracy:
     agg = cur.groupBy(PERIOD).agg(F.percentile_approx("renta", qs, accuracy).alias("qv"))
     return agg.select(
         parse_date(PERIOD).alias(PERIOD),
-        F.posexplode(F.col("qv")).alias("i", "renta"),
-    ).select(PERIOD, F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("i") + 1).alias("q"),
-             F.col("renta").cast("double"))
+        # The list is null for a month without any income; its rows stay, with null values.
+        "qv", F.posexplode(F.array(*[F.lit(q) for q in qs])).alias("i", "q"),
+    ).select(PERIOD, "q", F.get("qv", F.col("i")).cast("double").alias("renta"))

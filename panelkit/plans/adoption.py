@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import adoption
+from panelkit.operators.features import month_of, snapshot_range_filter
 from panelkit.plans.inputs import masked_panel, panel, products, raw_panel, roster
 
 
@@ -40,7 +41,7 @@ def co_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adopter_profile(spark: SparkSession, data_dir: str, at: str = "2015-06-28") -> DataFrame:
     """Predictor distribution among a month's adopters of each item."""
-    return adoption.adopter_profile(panel(spark, data_dir, [adoption.previous_snapshot(at), at]), at)
+    return adoption.adopter_profile(panel(spark, data_dir, where=snapshot_range_filter(month_of(at) - 1, month_of(at))), at)
 
 
 def adoption_by_province(spark: SparkSession, data_dir: str) -> DataFrame:

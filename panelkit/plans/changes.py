@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import changes
 from panelkit.plans.inputs import masked_panel, panel, products, raw_panel
+from panelkit.session import fresh_output_dir
 from panelkit.sources.tables import with_period_date
 
 
-def change_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product each customer added or dropped against their previous row."""
-    return changes.change_events(masked_panel(spark, data_dir))
+def change_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every product each customer added or dropped against their previous row,
+    written as a table partitioned by month."""
+    events = changes.change_events(masked_panel(spark, data_dir))
+    path = out_dir or fresh_output_dir(spark, "change_events")
+    events.write.partitionBy("fecha_dato").parquet(path)
+    return spark.read.schema(events.schema).parquet(path).select(events.columns)
 
 
 def monthly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import cleaning
 from panelkit.plans.inputs import panel, roster
-from panelkit.session import materialize
+from panelkit.session import fresh_output_dir, materialize
 
 
 def repair_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def fill_join_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income filled by province median, then overall median, flagged."""
-    return cleaning.impute_income(materialize(spark, panel(spark, data_dir)))
+    return cleaning.impute_income(materialize(spark, panel(spark, data_dir).select("ncodpers", "fecha_dato", "nomprov", "renta")))
 
 
 def canonical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,12 @@ def canonical_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.canonical_codes(panel(spark, data_dir))
 
 
-def clean_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current panel with every predictor repaired."""
-    return cleaning.clean_panel(materialize(spark, panel(spark, data_dir)))
+def clean_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current panel with every predictor repaired, written as a table."""
+    cleaned = cleaning.clean_panel(materialize(spark, panel(spark, data_dir)))
+    path = out_dir or fresh_output_dir(spark, "clean_panel")
+    cleaned.write.parquet(path)
+    return spark.read.schema(cleaned.schema).parquet(path)
 
 
 def clean_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ def _months_before(at: str, horizon: int):
     return features.snapshot_range_filter(T - horizon, T)
 
 
+def _until(at: str):
+    """Scan filter for all snapshots up to ``at``."""
+    return F.col("fecha_dato") <= at
+
+
 def flank_recency(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
     """Months since each product's last two adoptions and drops before T."""
     return features.flank_recency(masked_panel(spark, data_dir, where=_months_before(at, horizon)), at, horizon)
@@ -74,14 +79,14 @@ def adopter_training_set(spark: SparkSession, data_dir: str, at: str = TARGET) -
 def build_feature_table(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
     """Point-in-time features and the adoption label of every customer and
     product at T."""
-    return build(materialize(spark, panel(spark, data_dir)), at, horizon)
+    return build(materialize(spark, panel(spark, data_dir, where=_until(at))), at, horizon)
 
 
 def adoption_classifier(spark: SparkSession, data_dir: str, train_at: str = TARGET, test_at: str = "2016-05-28",
                         model_dir: str | None = None) -> DataFrame:
     """Fits the adoption base model on one month's features, saves it and
     reports per-product AUC and counts on a later month."""
-    cur = materialize(spark, panel(spark, data_dir))
+    cur = materialize(spark, panel(spark, data_dir, where=_until(max(train_at, test_at))))
     train = build(cur, train_at, HORIZON)
     test = build(cur, test_at, HORIZON)
     model = classifier.fit_adoption_model(train)

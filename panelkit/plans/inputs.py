@@ -9,7 +9,7 @@ from panelkit.catalog import FLAG_COLUMNS, KEY, LOADED_AT, PERIOD
 from panelkit.functions.flags import flag_mask
 
 from panelkit.sources.tables import (
-    current_panel, read_panel, read_products, read_provinces, read_roster, table_path,
+    current_panel, read_panel, read_products, read_roster, table_path,
 )
 
 
@@ -57,7 +57,3 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_products(spark, table_path(data_dir, "products"))
-
-
-def provinces(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_provinces(spark, table_path(data_dir, "provinces"))

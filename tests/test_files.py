@@ -31,9 +31,3 @@ def test_roster_ids_only(spark, small_dir):
     roster(spark, small_dir).write.csv(path, header=True)
     ids = files.read_roster_ids(spark, path)
     assert ids.columns == ["ncodpers"] and ids.count() == roster(spark, small_dir).count()
-
-
-def test_flag_columns_found_by_pattern(spark, small_dir):
-    from panelkit.catalog import FLAG_COLUMNS, matching_columns
-
-    assert matching_columns(raw_panel(spark, small_dir).columns) == FLAG_COLUMNS

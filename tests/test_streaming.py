@@ -40,3 +40,9 @@ def test_streams_survive_restarts_and_disorder(spark, small_dir):
     _same(table, current.select(*table.columns))
     _same(events, changes.change_events(panel(spark, small_dir)).drop("month_id", "month_next_id"))
     _same(counts, changes.monthly_change_counts(panel(spark, small_dir)))
+
+
+def test_folder_named_by_uri_streams_the_same_rows(spark, small_dir):
+    data_dir = tempfile.mkdtemp(prefix="panelkit-stream-")
+    raw_panel(spark, small_dir).limit(500).write.parquet(os.path.join(data_dir, "panel_months.parquet"))
+    _same(streams.stream_panel_upsert(spark, f"file://{data_dir}"), streams.stream_panel_upsert(spark, data_dir))
