@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators import changes
+from panelkit.catalog import FLAG_COLUMNS
+from panelkit.operators import changes, cleaning
 from panelkit.plans.inputs import masked_panel, panel, products, raw_panel
-from panelkit.session import fresh_output_dir
+from panelkit.session import fresh_output_dir, materialize
 from panelkit.sources.tables import with_period_date
 
 
@@ -19,6 +20,23 @@ def change_events(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.schema(events.schema).parquet(path).select(events.columns)
 
 
+def repaired_change_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every product a customer added or dropped with the customer's repaired
+    attributes of that month, written as a table partitioned by month.
+
+    The repairs take their statistics from the whole current panel, not only
+    from rows with a change."""
+    events = changes.change_events(masked_panel(spark, data_dir))
+    cleaned = cleaning.clean_panel(materialize(spark, panel(spark, data_dir)))
+    attributes = [c for c in cleaned.columns if c not in events.columns and c not in FLAG_COLUMNS]
+    rows = events.join(cleaned.select("ncodpers", "fecha_dato", *attributes), ["ncodpers", "fecha_dato"])
+    last = [c for c in ("month", "month_id", "month_next_id", "variable", "value") if c in rows.columns]
+    rows = rows.select("ncodpers", "fecha_dato", *[c for c in attributes if c not in last], *last)
+    path = out_dir or fresh_output_dir(spark, "repaired_change_events")
+    rows.write.partitionBy("fecha_dato").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def monthly_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers adding and dropping each product per month."""
     return changes.monthly_change_counts(masked_panel(spark, data_dir))

@@ -55,3 +55,12 @@ def test_written_tables_equal_the_results(spark, small_dir):
         stored = spark.read.parquet(path).select(result.columns)
         assert stored.count() == result.count() > 0
         assert stored.withColumn("fecha_dato", F.to_date("fecha_dato")).exceptAll(result).count() == 0
+
+
+def test_repaired_events_are_the_events_with_attributes(spark, small_dir):
+    events = changes.change_events(spark, small_dir)
+    repaired = changes.repaired_change_events(spark, small_dir)
+    key = ["ncodpers", "fecha_dato", "variable", "value"]
+    assert repaired.count() == events.count() > 0
+    assert repaired.select(key).exceptAll(events.select(key)).count() == 0
+    assert repaired.where("age is null or renta is null or antiguedad is null").count() == 0
