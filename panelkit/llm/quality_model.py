@@ -25,6 +25,7 @@ from panelkit.llm.common import map_texts, text_slices
 GOOD_FROM = 0.3
 POOLED_SHARE = 0.1
 ROUND_SHARE = 0.02
+SLICE = 1 << 18  # bytes of text whose statistics are worked out together
 STATISTICS = ("characters", "words", "word_length", "line_length", "upper", "digits", "symbols", "cries", "bars",
               "stops", "different_words", "repeated_pairs")
 
@@ -139,37 +140,29 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
                 quality: str = "quality") -> QualityModel:
     """Fits the model to every row of ``docs`` with a label 0 or 1 in ``labels``.
 
-    Only keys and statistics are shuffled, no texts, and each task sends back
-    sums and products of the statistics, a few kilobytes.
+    Only keys and statistics are shuffled, no texts, and Spark adds up the
+    statistics and their products, of which each class has one row in the end.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             values = text_statistics(batch["text"])
             offsets = np.arange(len(values) + 1, dtype=np.int32) * len(STATISTICS)
             yield pa.record_batch([batch["key"], pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.ravel()))],
                                   names=["key", "statistics"])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, width, width))
-        for batch in batches:
-            one = np.ones((batch.num_rows, width))
-            one[:, 1:] = batch["statistics"].flatten().to_numpy().reshape(-1, width - 1)
-            good = batch["good"].to_numpy()
-            for c in (0, 1):
-                total[c] += one[good == c].T @ one[good == c]
-        yield pa.record_batch([pa.array(np.arange(total.size)), pa.array(total.ravel())], names=["cell", "value"])
-
     width = len(STATISTICS) + 1
     rows = docs.select(F.col(key).cast("string").alias("key"), F.col(text).alias("text"))
     known = labels.where(F.col(quality).isin(0, 1)).select(
         F.col(key).cast("string").alias("key"), F.col(quality).cast("int").alias("good"))
     rows = map_texts(rows, measure, "key string, statistics array<double>").join(known, "key")
-    cells = rows.select("statistics", "good").mapInArrow(add_up, "cell long, value double")
-    total = np.zeros(2 * width * width)
-    for cell, value in cells.groupBy("cell").agg(F.sum("value")).collect():  # one row for each pair of statistics
-        total[cell] = value
-    total = total.reshape(2, width, width)
+    values = [F.lit(1.0), *(F.col("statistics")[i] for i in range(width - 1))]
+    cells = [(i, j) for i in range(width) for j in range(i, width)]
+    sums = rows.groupBy("good").agg(*(F.sum(values[i] * values[j]) for i, j in cells))
+    total = np.zeros((2, width, width))
+    for good, *products in sums.collect():  # one row for each class
+        for (i, j), value in zip(cells, products):
+            total[good, i, j] = total[good, j, i] = value
     return fit_classes(total[:, 0, 0], total[:, 0, 1:], total[:, 1:, 1:])
 
 
@@ -178,7 +171,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", colu
     one, null and empty ones too. A column of that name is replaced."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, SLICE):
             yield batch.append_column(column, pa.array(model.score(text_statistics(batch[text]))))
 
     rows = docs.drop(column)
