@@ -1,111 +1,176 @@
 """Finding licence notices by comparing passages with templates.
 
-A passage is a line or the whole text. It is normalised to lower-case words and
-compared with each template by the Dice coefficient of their word bigrams. Two
-sets can only reach a coefficient of t if the smaller one has at least
-t / (2 - t) times the members of the larger one; so the sizes alone rule out
-most passages, and most templates for the rest. All of it is SQL functions on
-one row at a time.
+Windows as long as a template slide over the words of a text, so line breaks and
+what stands around a notice don't matter. A window is compared with the template by the
+Dice coefficient of their word bigrams, and must hold the words that tell the
+licence from its other versions and variants. All of it is SQL functions on one row at a time.
+
+A coefficient of t needs at least t / (2 - t) of the template's bigrams. Most texts
+lack the telling words or that many bigrams, and no window is cut from them. In the others,
+each bigram they share with a template says where the notice would begin.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
+MARKS = 64
+
+# Points between digits stay, so that versions 2.0 and 20 differ.
+WORD = r"[\p{L}\p{N}]++(?:(?<=\p{N})\.(?=\p{N})[\p{L}\p{N}]++)*+"
+GAP = r"[^\p{L}\p{N}]"
 
-# Customary notices, by the licences' SPDX names.
+# Customary notices, by the licences' SPDX names. The words in braces must occur as they are.
 TEMPLATES = {
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "This project is licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
+        "Licensed under the {Apache License, Version 2.0}.",
+        "This project is licensed under the {Apache License, Version 2.0}.",
+        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in"
         " compliance with the License.",
     ],
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "This project is licensed under the terms of the MIT license.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+        "Released under the {MIT License}.",
+        "Licensed under the {MIT License}.",
+        "This project is licensed under the terms of the {MIT license}.",
+        "{Permission is hereby granted}, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files (the \"Software\"), to deal in the Software without restriction, including without"
         " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of"
         " the Software, and to permit persons to whom the Software is furnished to do so, subject to the following"
         " conditions:",
     ],
     "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License v3.0.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
+        "This work is licensed under the {GNU General Public License, version 3}.",
+        "Licensed under the {GNU General Public License v3.0}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General"
+        " Public License} as published by the Free Software Foundation, either {version 3} of the License, or (at your"
         " option) any later version.",
     ],
     "BSD-3-Clause": [
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+        "Licensed under the {BSD 3-Clause} License.",
+        "{Redistribution and use} in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met:",
     ],
     "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
     ],
     "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "Licensed under {CC BY 4.0}.",
+        "This work is licensed under a Creative Commons {Attribution 4.0} International License.",
     ],
     "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "Licensed under {CC BY-SA 4.0}.",
+        "This work is licensed under a Creative Commons {Attribution-ShareAlike 4.0} International License.",
     ],
     "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "Licensed under {CC BY-NC 4.0}.",
+        "This work is licensed under a Creative Commons {Attribution-NonCommercial 4.0} International License.",
     ],
 }
 
 
-def bigrams(text: Column) -> Column:
-    """The different pairs of neighbouring words, lower-cased and without punctuation.
-    Marks between digits stay, so that versions 2.0 and 20 differ."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"(?<!\d)[^\p{L}\p{N}]+|[^\p{L}\p{N}]+(?!\d)", " "))
-    words = F.split(plain, " ")
-    pairs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)),
-                       lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.when(F.size(words) > 1, pairs).otherwise(F.array().cast("array<string>")))
+def words_of(template: str) -> list[str]:
+    return re.findall(r"[^\W_]+(?:(?<=\d)\.(?=\d)[^\W_]+)*", template.lower())
+
+
+def template_row(licence: str, template: str, min_dice: float) -> tuple[Column, list[str]]:
+    """The template as a struct of constants, and the words it can't do without."""
+    words = words_of(template)
+    telling = [" ".join(words_of(x)) for x in re.findall(r"\{([^}]+)\}", template)]
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
+    counts = Counter(pairs)
+    least = math.ceil(min_dice / (2 - min_dice) * len(counts) - 1e-9)
+    # Any window that fits holds one of these at least. Long bigrams are rare elsewhere.
+    marks = sorted(counts, key=lambda x: (counts[x] > 1, -len(x), x))[:max(MARKS, len(counts) - least + 1)]
+
+    def strings(values: list[str]) -> Column:
+        return F.split(F.lit("\n".join(values)), "\n") if values else F.array().cast("array<string>")
+
+    return F.struct(
+        F.lit(licence).alias("licence"), F.lit(len(words)).alias("words"), F.lit(least).alias("least"),
+        strings([f" {x} " for x in telling]).alias("telling"), strings(list(counts)).alias("pairs"),
+        strings(marks).alias("marks"),
+        F.split(F.lit(" ".join(str(pairs.index(x)) for x in marks)), " ").cast("array<int>").alias("places")), telling
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once for each row."""
+    return F.transform(F.array(value), use)[0]
+
+
+def spaced(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
+def has_all(words: Column, telling: Column) -> Column:
+    return let(spaced(words), lambda text: F.forall(telling, lambda x: F.contains(text, x)))
+
+
+def fitting_windows(t: Column, words: Column, pairs: Column, min_dice: float) -> Column:
+    """The windows of a text that fit template ``t``, those with most bigrams in common first in order."""
+    begins = F.transform(pairs, lambda p, i: i - F.get(t["places"], F.array_position(t["marks"], p).cast("int") - 1))
+    begins = F.array_distinct(F.filter(begins, lambda b: b.isNotNull()))
+
+    def window(b: Column) -> Column:
+        begin, end = F.greatest(b, F.lit(0)), F.least(b + t["words"], F.size(words))
+        own = F.array_distinct(F.slice(pairs, begin + 1, end - begin - 1))
+        return let(own, lambda own: let(F.size(F.array_intersect(own, t["pairs"])), lambda shared: F.struct(
+            (-shared).alias("shared"), (-2.0 * shared / (F.size(own) + F.size(t["pairs"]))).alias("dice"),
+            t["licence"].alias("licence"), begin.alias("begin"), end.alias("end"))))
+
+    return F.filter(F.transform(begins, window), lambda w: (-w["dice"] >= min_dice) & has_all(
+        F.slice(words, w["begin"] + 1, w["end"] - w["begin"]), t["telling"]))
+
+
+def without_overlaps(windows: Column) -> Column:
+    """The best windows, none of which lies by more than half in a better one."""
+    def covered(kept: Column, w: Column) -> Column:
+        return F.exists(kept, lambda k: (F.least(k["end"], w["end"]) - F.greatest(k["begin"], w["begin"])) * 2
+                        > w["end"] - w["begin"])
+
+    return let(F.array_sort(windows), lambda ws: F.aggregate(
+        ws, F.slice(ws, 1, 0), lambda kept, w: F.when(covered(kept, w), kept).otherwise(F.concat(kept, F.array(w)))))
 
 
 def find_licences(docs: DataFrame, text: str = "text", templates: dict[str, list[str]] = TEMPLATES,
                   min_dice: float = MIN_DICE) -> DataFrame:
     """``docs`` with ``licences``: an array of ``licence``, ``dice`` and ``passage``, one for
-    each passage that fits a template, with the best template for it (at equal
-    coefficients the first name in the alphabet). Empty for a null text and for a text without notices. A column of
+    each different passage that fits a template, in the order of the text. Of templates that fit the
+    same passage, the one with most bigrams in common counts (then the higher coefficient, then the first
+    name in the alphabet). Empty for a null text and for a text without notices. A column of
     that name is replaced.
     """
-    spark = docs.sparkSession
-    notices = spark.createDataFrame([(name, t) for name, ts in templates.items() for t in ts], "licence string, t string")
-    known = notices.select("licence", bigrams(F.col("t")).alias("pairs"), F.length("t").alias("length")).collect()
-    least = min_dice / (2 - min_dice)
-    sizes = [len(r.pairs) for r in known]
-    shortest = min(sizes) * least
-    # A passage has at least two characters for each of its words.
-    longest = max(r.length for r in known) / least * 2
-
-    table = F.array(*[F.struct(F.lit(r.licence).alias("licence"), F.lit(len(r.pairs)).alias("n"),
-                               F.array(*map(F.lit, r.pairs)).alias("pairs")) for r in known])
+    rows = [template_row(name, t, min_dice) for name, ts in templates.items() for t in ts]
+    table = F.array(*[row for row, _ in rows])
     value = F.col(text)
-    passages = F.array_distinct(F.concat(F.split(value, "\n", -1), F.array(value)))
-    passages = F.filter(passages, lambda p: (F.length(p) >= shortest * 2) & (F.length(p) <= longest))
-    cut = F.transform(passages, lambda p: F.struct(p.alias("passage"), bigrams(p).alias("pairs")))
-
-    def best(p: Column) -> Column:
-        n = F.size(p["pairs"])
-        near = F.filter(table, lambda t: (n >= t["n"] * least) & (n * least <= t["n"]))
-        dice = F.transform(near, lambda t: F.struct(
-            (-2.0 * F.size(F.array_intersect(p["pairs"], t["pairs"])) / (n + t["n"])).alias("dice"),
-            t["licence"].alias("licence")))
-        return F.array_min(dice)
-
-    scored = F.transform(cut, lambda p: F.struct(p["passage"].alias("passage"), best(p).alias("best")))
-    found = F.transform(F.filter(scored, lambda s: -s["best"]["dice"] >= min_dice), lambda s: F.struct(
-        s["best"]["licence"].alias("licence"), (-s["best"]["dice"]).alias("dice"), s["passage"].alias("passage")))
-    return docs.withColumn("licences", F.coalesce(found, F.array().cast(
+    # The first two telling words of each template, as one expression that rules out most texts.
+    openings = {(GAP + "+").join(map(re.escape, (telling or [""])[0].split(" ")[:2])) for _, telling in rows}
+    possible = F.lower(value).rlike("(?<![a-z0-9])(?:" + "|".join(sorted(openings)) + ")")
+
+    def search(words: Column, pairs: Column, pieces: Column) -> Column:
+        near = F.filter(let(spaced(words), lambda plain: F.filter(table, lambda t: F.forall(
+            t["telling"], lambda x: F.contains(plain, x)))),
+            lambda t: F.size(F.array_intersect(pairs, t["pairs"])) >= t["least"])
+        best = without_overlaps(F.flatten(F.transform(near, lambda t: fitting_windows(t, words, pairs, min_dice))))
+        in_order = F.array_sort(F.transform(best, lambda w: F.struct(
+            w["begin"].alias("begin"), w["end"].alias("end"), w["licence"].alias("licence"), w["dice"].alias("dice"))))
+        return F.array_distinct(F.transform(in_order, lambda w: F.struct(
+            w["licence"].alias("licence"), (-w["dice"]).alias("dice"),
+            F.regexp_replace(F.array_join(F.slice(pieces, w["begin"] + 1, w["end"] - w["begin"]), ""), r"\s+$", "")
+            .alias("passage"))))
+
+    def parts(group: int) -> Column:
+        return F.regexp_extract_all(value, F.lit(f"({WORD})({GAP}*+)"), F.lit(group))
+
+    found = let(F.transform(parts(1), F.lower), lambda words: let(
+        F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)),
+                   lambda a, b: F.concat_ws(" ", a, b)),
+        lambda pairs: let(parts(0), lambda pieces: search(words, pairs, pieces))))
+    return docs.withColumn("licences", F.coalesce(F.when(possible, found), F.array().cast(
         "array<struct<licence:string,dice:double,passage:string>>")))

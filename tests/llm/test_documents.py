@@ -166,6 +166,20 @@ def test_licence_notices_are_found_by_line(spark):
     assert got == {1: [("MIT", 1.0)], 2: [("Apache-2.0", 1.0)], 3: []}
 
 
+def test_licence_notices_are_found_across_lines_and_within_them(spark):
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n"
+           "# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n"
+           "# (at your option) any later version.")
+    docs = documents(spark, [
+        (1, prose(1, 300) + "\n" + gpl + "\n" + prose(2, 300), None, None),
+        (2, "Copyright 2024 Foo. Released under the MIT License. All else is " + prose(3, 50), None, None),
+        (3, "Released under the MIT\nLicense. " + prose(4, 9) + " Licensed under CC BY 4.0.", None, None)])
+    got = {r.doc_id: [tuple(x) for x in r.licences] for r in licences.find_licences(docs).collect()}
+    assert got == {1: [("GPL-3.0", 1.0, gpl[2:])], 2: [("MIT", 1.0, "Released under the MIT License.")],
+                   3: [("MIT", 1.0, "Released under the MIT\nLicense."), ("CC-BY-4.0", 1.0, "Licensed under CC BY 4.0.")]}
+
+
 def test_held_out_fold_follows_the_id(spark):
     from panelkit.llm.common import held_out
 
