@@ -12,14 +12,18 @@ each bigram they share with a template says where the notice would begin.
 
 from __future__ import annotations
 
+import json
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.licence_templates import TEXT_FOLLOWS, all_templates
+
 MIN_DICE = 0.8
 MARKS = 64
 
@@ -27,76 +31,28 @@ MARKS = 64
 WORD = r"[\p{L}\p{N}]++(?:(?<=\p{N})\.(?=\p{N})[\p{L}\p{N}]++)*+"
 GAP = r"[^\p{L}\p{N}]"
 
-# Customary notices, by the licences' SPDX names. The words in braces must occur as they are.
-TEMPLATES = {
-    "Apache-2.0": [
-        "Licensed under the {Apache License, Version 2.0}.",
-        "This project is licensed under the {Apache License, Version 2.0}.",
-        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in"
-        " compliance with the License.",
-    ],
-    "MIT": [
-        "Released under the {MIT License}.",
-        "Licensed under the {MIT License}.",
-        "This project is licensed under the terms of the {MIT license}.",
-        "{Permission is hereby granted}, free of charge, to any person obtaining a copy of this software and associated"
-        " documentation files (the \"Software\"), to deal in the Software without restriction, including without"
-        " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of"
-        " the Software, and to permit persons to whom the Software is furnished to do so, subject to the following"
-        " conditions:",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the {GNU General Public License, version 3}.",
-        "Licensed under the {GNU General Public License v3.0}.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General"
-        " Public License} as published by the Free Software Foundation, either {version 3} of the License, or (at your"
-        " option) any later version.",
-    ],
-    "BSD-3-Clause": [
-        "Licensed under the {BSD 3-Clause} License.",
-        "{Redistribution and use} in source and binary forms, with or without modification, are permitted provided that"
-        " the following conditions are met:",
-    ],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
-    ],
-    "CC-BY-4.0": [
-        "Licensed under {CC BY 4.0}.",
-        "This work is licensed under a Creative Commons {Attribution 4.0} International License.",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under {CC BY-SA 4.0}.",
-        "This work is licensed under a Creative Commons {Attribution-ShareAlike 4.0} International License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under {CC BY-NC 4.0}.",
-        "This work is licensed under a Creative Commons {Attribution-NonCommercial 4.0} International License.",
-    ],
-}
-
 
 def words_of(template: str) -> list[str]:
     return re.findall(r"[^\W_]+(?:(?<=\d)\.(?=\d)[^\W_]+)*", template.lower())
 
 
-def template_row(licence: str, template: str, min_dice: float) -> tuple[Column, list[str]]:
-    """The template as a struct of constants, and the words it can't do without."""
-    words = words_of(template)
-    telling = [" ".join(words_of(x)) for x in re.findall(r"\{([^}]+)\}", template)]
+def template_row(licence: str, template: str, min_dice: float) -> tuple[tuple[str, ...], dict]:
+    """The words that the template can't do without, and what windows are compared with."""
+    head, _, text = template.rpartition(TEXT_FOLLOWS)
+    words = words_of(text)
+    telling = tuple(f" {' '.join(words_of(x))} " for x in re.findall(r"\{([^}]+)\}", head or text))
     pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
     counts = Counter(pairs)
+    first = {x: i for i, x in reversed(list(enumerate(pairs)))}
     least = math.ceil(min_dice / (2 - min_dice) * len(counts) - 1e-9)
     # Any window that fits holds one of these at least. Long bigrams are rare elsewhere.
     marks = sorted(counts, key=lambda x: (counts[x] > 1, -len(x), x))[:max(MARKS, len(counts) - least + 1)]
+    return telling, {"licence": licence, "words": len(words), "least": least, "pairs": list(counts), "marks": marks,
+                     "places": [first[x] for x in marks]}
 
-    def strings(values: list[str]) -> Column:
-        return F.split(F.lit("\n".join(values)), "\n") if values else F.array().cast("array<string>")
 
-    return F.struct(
-        F.lit(licence).alias("licence"), F.lit(len(words)).alias("words"), F.lit(least).alias("least"),
-        strings([f" {x} " for x in telling]).alias("telling"), strings(list(counts)).alias("pairs"),
-        strings(marks).alias("marks"),
-        F.split(F.lit(" ".join(str(pairs.index(x)) for x in marks)), " ").cast("array<int>").alias("places")), telling
+TABLE = ("array<struct<telling:array<string>,forms:array<struct<licence:string,words:int,least:int,pairs:array<string>,"
+         "marks:array<string>,places:array<int>>>>>")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -108,11 +64,11 @@ def spaced(words: Column) -> Column:
     return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
-def has_all(words: Column, telling: Column) -> Column:
-    return let(spaced(words), lambda text: F.forall(telling, lambda x: F.contains(text, x)))
+def has_all(text: Column, telling: Column) -> Column:
+    return F.forall(telling, lambda x: F.contains(text, x))
 
 
-def fitting_windows(t: Column, words: Column, pairs: Column, min_dice: float) -> Column:
+def fitting_windows(t: Column, telling: Column, words: Column, pairs: Column, min_dice: float) -> Column:
     """The windows of a text that fit template ``t``, those with most bigrams in common first in order."""
     begins = F.transform(pairs, lambda p, i: i - F.get(t["places"], F.array_position(t["marks"], p).cast("int") - 1))
     begins = F.array_distinct(F.filter(begins, lambda b: b.isNotNull()))
@@ -125,7 +81,7 @@ def fitting_windows(t: Column, words: Column, pairs: Column, min_dice: float) ->
             t["licence"].alias("licence"), begin.alias("begin"), end.alias("end"))))
 
     return F.filter(F.transform(begins, window), lambda w: (-w["dice"] >= min_dice) & has_all(
-        F.slice(words, w["begin"] + 1, w["end"] - w["begin"]), t["telling"]))
+        spaced(F.slice(words, w["begin"] + 1, w["end"] - w["begin"])), telling))
 
 
 def without_overlaps(windows: Column) -> Column:
@@ -138,26 +94,46 @@ def without_overlaps(windows: Column) -> Column:
         ws, F.slice(ws, 1, 0), lambda kept, w: F.when(covered(kept, w), kept).otherwise(F.concat(kept, F.array(w)))))
 
 
-def find_licences(docs: DataFrame, text: str = "text", templates: dict[str, list[str]] = TEMPLATES,
+def may_hold(text: Column, groups: list[tuple[str, ...]]) -> Column:
+    """Whether a lower-case text has a rare word or two of any group of phrases: a cheap test that rules out most texts."""
+    uses = Counter(word for group in groups for word in set(" ".join(group).split()))
+    words, phrases = set(), set()
+    for group in groups:
+        own = set(" ".join(group).split())
+        longest = max(own, key=lambda w: (len(w), uses[w], w), default="")
+        if len(longest) > 4 or not group:
+            if not own & words:
+                words.add(longest)
+        else:
+            phrases.add((GAP + "+").join(map(re.escape, group[0].split()[:2])))
+    tests = [F.contains(text, F.lit(w)) for w in sorted(words)]
+    if phrases:
+        tests.append(text.rlike("|".join(sorted(phrases))))
+    return reduce(Column.__or__, tests)
+
+
+def find_licences(docs: DataFrame, text: str = "text", templates: dict[str, list[str]] | None = None,
                   min_dice: float = MIN_DICE) -> DataFrame:
     """``docs`` with ``licences``: an array of ``licence``, ``dice`` and ``passage``, one for
     each different passage that fits a template, in the order of the text. Of templates that fit the
     same passage, the one with most bigrams in common counts (then the higher coefficient, then the first
     name in the alphabet). Empty for a null text and for a text without notices. A column of
-    that name is replaced.
+    that name is replaced. ``templates`` has texts by licence, by default those of ``all_templates``.
     """
-    rows = [template_row(name, t, min_dice) for name, ts in templates.items() for t in ts]
-    table = F.array(*[row for row, _ in rows])
+    groups = defaultdict(list)
+    for name, texts in (templates or all_templates()).items():
+        for template in dict.fromkeys(texts):
+            telling, row = template_row(name, template, min_dice)
+            groups[telling].append(row)
+    table = F.from_json(F.lit(json.dumps([{"telling": k, "forms": v} for k, v in groups.items()])), TABLE)
     value = F.col(text)
-    # The first two telling words of each template, as one expression that rules out most texts.
-    openings = {(GAP + "+").join(map(re.escape, (telling or [""])[0].split(" ")[:2])) for _, telling in rows}
-    possible = F.lower(value).rlike("(?<![a-z0-9])(?:" + "|".join(sorted(openings)) + ")")
+    possible = let(F.lower(value), lambda lower: may_hold(lower, list(groups)))
 
     def search(words: Column, pairs: Column, pieces: Column) -> Column:
-        near = F.filter(let(spaced(words), lambda plain: F.filter(table, lambda t: F.forall(
-            t["telling"], lambda x: F.contains(plain, x)))),
-            lambda t: F.size(F.array_intersect(pairs, t["pairs"])) >= t["least"])
-        best = without_overlaps(F.flatten(F.transform(near, lambda t: fitting_windows(t, words, pairs, min_dice))))
+        named = let(spaced(words), lambda plain: F.filter(table, lambda g: has_all(plain, g["telling"])))
+        best = without_overlaps(F.flatten(F.flatten(F.transform(named, lambda g: F.transform(
+            F.filter(g["forms"], lambda t: F.size(F.array_intersect(pairs, t["pairs"])) >= t["least"]),
+            lambda t: fitting_windows(t, g["telling"], words, pairs, min_dice))))))
         in_order = F.array_sort(F.transform(best, lambda w: F.struct(
             w["begin"].alias("begin"), w["end"].alias("end"), w["licence"].alias("licence"), w["dice"].alias("dice"))))
         return F.array_distinct(F.transform(in_order, lambda w: F.struct(

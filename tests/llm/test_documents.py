@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelkit.llm import language, licences, line_rules, mixing, quality_model, simhash
+from panelkit.llm.licence_templates import TEXTS
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, kept string, part int"
 
@@ -180,6 +181,25 @@ def test_licence_notices_are_found_across_lines_and_within_them(spark):
                    3: [("MIT", 1.0, "Released under the MIT\nLicense."), ("CC-BY-4.0", 1.0, "Licensed under CC BY 4.0.")]}
 
 
+def test_versions_and_variants_of_licences_are_told_apart(spark):
+    def gnu(kind, version):
+        return (f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}"
+                f" Public License as published by the Free Software Foundation, either version {version} of the License, or"
+                " (at your option) any later version.")
+
+    texts = {
+        "AGPL-3.0": gnu("Affero General", "3"), "GPL-2.0": gnu("General", "2"), "LGPL-2.1": gnu("Lesser General", "2.1"),
+        "CC-BY-ND-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Apache-1.1": "Licensed under the Apache License, Version 1.1."}
+    texts |= {path.stem: prose(1, 20) + "\n" + path.read_text() + "\n" + prose(2, 20) for path in TEXTS.glob("*.txt")
+              if path.stem not in texts}
+    names = sorted(texts)
+    docs = documents(spark, [(i, texts[name], None, None) for i, name in enumerate(names)])
+    got = {names[r.doc_id]: max(r.licences, key=lambda x: len(x.passage)).licence if r.licences else None
+           for r in licences.find_licences(docs).collect()}
+    assert got == {name: name for name in names}
+
+
 def test_held_out_fold_follows_the_id(spark):
     from panelkit.llm.common import held_out
 
