@@ -271,12 +271,13 @@ def label_texts(model: LanguageModel, texts: pa.Array) -> tuple[list[str], np.nd
     sums = np.vstack([np.zeros((1, k)), np.cumsum(chance, axis=0, dtype=np.float64)])
     shares = (sums[ends] - sums[begins]) / np.maximum(words.counts, 1)[:, None]
     best = np.where(words.counts > 0, shares.argmax(axis=1), k) if k else np.zeros(len(texts), np.int64)
+    label = chance.argmax(axis=1) if k and len(first) else np.full(len(first), k)
     for i in np.flatnonzero(words.counts):
-        # Few texts lack ASCII letters; their characters may be signs and no letters.
-        if words.counts[i] < 3 and not any(map(str.isalpha, texts[i].as_py())):
+        # What looks like words may be signs beyond ASCII, and no letters.
+        if not any(map(str.isalpha, texts[i].as_py())):
             best[i] = k
+            label[begins[i]:ends[i]] = k
     score = np.where(best < k, np.clip(shares.max(axis=1, initial=0), 0, 1), 0.0)
-    label = chance.argmax(axis=1) if k and len(first) else np.full(len(first), k)
     turns = np.flatnonzero(first | np.append(True, label[1:] != label[:-1])[:len(first)])
     spans = pa.ListArray.from_arrays(
         pa.array(np.append(0, np.searchsorted(turns, ends)).astype(np.int32)),

@@ -158,6 +158,13 @@ def test_switching_text_is_labelled_in_spans():
     assert spans.to_pylist() == [[{"lang": "de", "words": 6}, {"lang": "en", "words": 7}], []]
 
 
+def test_signs_are_no_language():
+    model = language.fit_model(pa.array(["the and of one", "der und das ein"]), ["en", "de"])
+    langs, score, spans = language.label_texts(model, pa.array(["12 € 15 € 20 €", "• – • – 😀", "€ € € the and of one"]))
+    assert langs == ["und", "und", "en"] and list(score[:2]) == [0, 0] and score[2] > 0
+    assert spans.to_pylist()[:2] == [[{"lang": "und", "words": 3}], [{"lang": "und", "words": 5}]]
+
+
 def test_licence_notices_are_found_by_line(spark):
     docs = documents(spark, [
         (1, prose(1, 30) + "\nreleased under the MIT license\n" + prose(2, 30), None, None),
