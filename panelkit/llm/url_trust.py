@@ -19,7 +19,7 @@ from panelkit.session import materialize
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 DAMPING = 0.85
-STEPS = 8
+TOLERANCE = 1e-4
 BLOCK_SHARE = 0.5
 
 
@@ -81,28 +81,34 @@ def host_edges(pages: DataFrame, html: str = "html") -> DataFrame:
     return both.where("src <> '' and dst <> '' and src <> dst").groupBy("src", "dst").agg(F.count("*").alias("links"))
 
 
-def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame, steps: int = STEPS,
+def spread(spark: SparkSession, edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE,
            damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank for several kinds of mass at once.
 
     ``edges``: ``kind``, ``src``, ``dst`` and ``share`` (of the source's links);
-    ``seeds``: ``kind``, ``host`` and ``mass``. Returns ``kind``, ``host``, ``mass``
-    for hosts that mass reaches within ``steps`` links. Each step is a join and
+    ``seeds``: ``kind``, ``host`` and ``mass`` (1 in all for each kind). Returns ``kind``, ``host``, ``mass``
+    for all hosts that mass reaches. Steps are repeated until one reaches no further host and
+    changes the masses by at most ``tolerance`` in all. Each step is a join and
     a sum with map-side partial sums, so a hub costs its edges, not its square.
     """
     home = seeds.withColumn("mass", F.col("mass") * F.lit(1 - damping))
     mass = seeds
-    for _ in range(steps):
+    while True:
         moved = edges.join(mass.withColumnRenamed("host", "src"), ["kind", "src"]).select(
             "kind", F.col("dst").alias("host"), (F.col("mass") * F.col("share") * F.lit(damping)).alias("mass"))
+        now = moved.unionByName(home).withColumn("before", F.lit(0.0))
+        before = mass.select("kind", "host", F.lit(0.0).alias("mass"), F.col("mass").alias("before"))
         # Written after each step: a lost executor then costs one step, and plans stay small.
-        mass = materialize(spark, moved.unionByName(home).groupBy("kind", "host").agg(F.sum("mass").alias("mass")),
-                           "link-mass")
-    return mass
+        both = materialize(spark, now.unionByName(before).groupBy("kind", "host").agg(
+            F.sum("mass").alias("mass"), F.sum("before").alias("before")), "link-mass")
+        change, fresh = both.agg(F.sum(F.abs(F.col("mass") - F.col("before"))), F.count_if(F.expr("before = 0 and mass > 0"))).first()
+        mass = both.select("kind", "host", "mass")
+        if not fresh and (change or 0) <= tolerance:
+            return mass
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", html: str = "html",
-               block_share: float = BLOCK_SHARE, steps: int = STEPS) -> DataFrame:
+               block_share: float = BLOCK_SHARE, tolerance: float = TOLERANCE) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``trust``, ``distrust`` and ``verdict``.
 
     ``verdict`` is the rule's where one fits. Otherwise a host is blocked when
@@ -129,7 +135,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url", html: str
     edges = materialize(spark, ways.join(out_links, ["kind", "src"]).select(
         "kind", "src", "dst", (F.col("links") / F.col("_all")).alias("share")), "link-shares")
 
-    reached = spread(spark, edges, seeds, steps)
+    reached = spread(spark, edges, seeds, tolerance)
     by_host = materialize(spark, reached.groupBy(F.col("host").alias("_host")).agg(*[
         F.sum(F.when(F.col("kind") == k, F.col("mass")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")]),
         "link-hosts")

@@ -31,6 +31,13 @@ def test_rules_decide_before_links(spark):
     assert url_trust.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_distrust_reaches_the_far_end_of_a_chain(spark):
+    rows = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">next</a>') for i in range(12)]
+    pages = spark.createDataFrame([*rows, (12, "http://h12.net/", None)], "page_id long, url string, html string")
+    got = url_trust.judge_urls(pages, [url_trust.Rule("h12.net/", False)]).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == set(range(13))
+
+
 @pytest.mark.parametrize("clustered", [False, True])
 def test_search_matches_brute_force(spark, monkeypatch, clustered):
     monkeypatch.setattr(neighbours, "SLICE_ROWS", 100)
