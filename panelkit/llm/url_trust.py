@@ -18,6 +18,7 @@ from panelkit.session import materialize
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+NUMBERED = r"\.[0-9]+(:[0-9]*)?$"
 DAMPING = 0.85
 TOLERANCE = 1e-4
 BLOCK_SHARE = 0.5
@@ -70,13 +71,19 @@ def host_edges(pages: DataFrame, html: str = "html") -> DataFrame:
     """Links between different hosts: ``src``, ``dst`` and ``links``.
 
     These are the absolute links in the pages, and one link each way between a
-    host and its parent domain, as they usually belong to one owner. A parent
-    needs two labels at least, so top-level domains join nobody.
+    host and its parent domain, that one and its own parent, and so on, as they usually
+    belong to one owner. A parent needs two labels at least, so top-level domains join nobody.
+    Numeric addresses have no parents.
     """
     targets = F.regexp_extract_all(F.translate(F.col(html), UPPER, LOWER), F.lit(LINK), 1)
     links = pages.select(F.col("host").alias("src"), F.explode(targets).alias("dst"))
-    hosts = pages.select("host").where(F.size(F.split("host", r"\.")) > 2).distinct()
-    parents = hosts.select(F.col("host").alias("src"), F.regexp_replace("host", r"^[^.]*\.", "").alias("dst"))
+    hosts = pages.select("host").where((F.size(F.split("host", r"\.")) > 2) & ~F.col("host").rlike(NUMBERED)).distinct()
+    labels = F.split("host", r"\.")
+    chain = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    lines = hosts.select(chain.alias("line"))
+    parents = lines.select(F.explode(F.arrays_zip(
+        F.slice("line", 1, F.size("line") - 1).alias("src"), F.slice("line", 2, F.size("line")).alias("dst")))
+        .alias("pair")).select("pair.src", "pair.dst").distinct()
     both = links.unionByName(parents).unionByName(parents.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.where("src <> '' and dst <> '' and src <> dst").groupBy("src", "dst").agg(F.count("*").alias("links"))
 

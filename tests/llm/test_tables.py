@@ -38,6 +38,14 @@ def test_distrust_reaches_the_far_end_of_a_chain(spark):
     assert {r.page_id for r in got if r.verdict == "block"} == set(range(13))
 
 
+def test_hosts_are_linked_to_all_parent_domains(spark):
+    hosts = [("www.a.example.com", ), ("b.example.com", ), ("10.1.2.3:80", )]
+    got = {(r.src, r.dst, r.links) for r in url_trust.host_edges(
+        spark.createDataFrame([(*h, None) for h in hosts], "host string, html string")).collect()}
+    up = {("www.a.example.com", "a.example.com"), ("a.example.com", "example.com"), ("b.example.com", "example.com")}
+    assert got == {(a, b, 1) for a, b in up} | {(b, a, 1) for a, b in up}
+
+
 @pytest.mark.parametrize("clustered", [False, True])
 def test_search_matches_brute_force(spark, monkeypatch, clustered):
     monkeypatch.setattr(neighbours, "SLICE_ROWS", 100)
