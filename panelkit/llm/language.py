@@ -26,6 +26,7 @@ from panelkit.llm.common import map_texts, text_slices, unit_random
 
 SAMPLE_ROWS = 100
 SAMPLE_CHARS = 20_000
+LONG_ROWS = 3
 LEXICON_WORDS = 500
 HASH_BITS = 16
 PIECE_WORDS = 40
@@ -237,16 +238,19 @@ def fit_model(texts: pa.Array, labels: list[str], steps: int = 25, rate: float =
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                   rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Fits a model to a sample of ``docs`` of about ``rows`` whole texts for each
-    language, of at most ``chars`` characters each. Rows without text or language
-    take no part."""
-    usable = docs.where(F.col(lang).isNotNull() & (F.length(text) <= chars) & (F.length(text) > 0))
-    counts = {r[0]: r[1] for r in usable.groupBy(lang).count().collect()}
+    language, of at most ``chars`` characters each. A language that has longer texts only
+    takes part with its ``LONG_ROWS`` shortest. Rows without text or language take no part."""
+    usable = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0))
+    short = F.length(text) <= chars
+    counts = {r[0]: r[1] for r in usable.groupBy(lang).agg(F.count_if(short)).collect()}
     if not counts:
         return fit_model(pa.array([], pa.string()), [])
-    rates = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, rows / n))])
-    sample = usable.where(unit_random(key, F.lit("language")) < rates[F.col(lang)]).select(
-        F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")).toArrow()
-    sample = sample.sort_by([("key", "ascending"), ("text", "ascending")]).combine_chunks()
+    rates = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, rows / max(n, 1)))])
+    columns = [F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang")]
+    parts = [usable.where(short & (unit_random(key, F.lit("language")) < rates[F.col(lang)])).select(columns).toArrow()]
+    for name in sorted(name for name, n in counts.items() if not n):
+        parts.append(usable.where(F.col(lang) == name).orderBy(F.length(text), key).limit(LONG_ROWS).select(columns).toArrow())
+    sample = pa.concat_tables(parts).sort_by([("key", "ascending"), ("text", "ascending")]).combine_chunks()
     texts = sample["text"].combine_chunks()
     return fit_model(texts, sample["lang"].to_pylist())
 

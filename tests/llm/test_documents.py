@@ -158,6 +158,11 @@ def test_switching_text_is_labelled_in_spans():
     assert spans.to_pylist() == [[{"lang": "de", "words": 6}, {"lang": "en", "words": 7}], []]
 
 
+def test_languages_with_long_texts_only_are_learned(spark):
+    docs = documents(spark, [(1, "the and of one", "en", None), (2, "der und das ein " * 2000, "de", None)])
+    assert language.fit_languages(docs).languages == ["de", "en"]
+
+
 def test_signs_are_no_language():
     model = language.fit_model(pa.array(["the and of one", "der und das ein"]), ["en", "de"])
     langs, score, spans = language.label_texts(model, pa.array(["12 € 15 € 20 €", "• – • – 😀", "€ € € the and of one"]))
