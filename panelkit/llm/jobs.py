@@ -16,6 +16,7 @@ from panelkit.llm import (
     neighbours,
     packing,
     quality_model,
+    secrets,
     simhash,
     url_trust,
     warc,
@@ -93,6 +94,19 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), F.col("lang").alias("lang_pred"), "score")
 
 
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds passwords, keys and other secrets, with a hash of those that patterns find."""
+    rows = secrets.find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    by_form = F.filter("secrets", lambda s: s["kind"] != "entropy")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return rows.select("doc_id", *counts, F.sha2(listed(by_form), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
 def pack_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document stands in sequences of 2048 tokens, with a checksum of its ids.
 
