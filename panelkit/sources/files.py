@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelkit.catalog import KEY, PANEL_SCHEMA
-
-# Columns whose text must survive as written (padding, ' NA', mixed spellings).
-TEXT_COLUMNS = ("age", "antiguedad", "indrel_1mes", "conyuemp")
+from panelkit.catalog import KEY, LOADED_AT, PANEL_SCHEMA
+from panelkit.sources.extracts import read_extracts
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -18,24 +16,11 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
-def read_csv_typed(spark: SparkSession, path: str, types: dict[str, T.DataType]) -> DataFrame:
-    """A CSV read with some columns forced to a type and the rest inferred.
-
-    The types are fixed in the read schema rather than cast afterwards, so a
-    text column keeps its original spelling (a later cast of an inferred
-    number would lose padding and leading zeros)."""
-    inferred = spark.read.csv(path, header=True, inferSchema=True).schema
-    schema = T.StructType([T.StructField(f.name, types.get(f.name, f.dataType), True) for f in inferred])
-    return spark.read.schema(schema).csv(path, header=True, enforceSchema=False)
-
-
 def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A panel extract in CSV with the panel's own column types; the text
-    columns keep their spelling."""
-    known = {f.name: f.dataType for f in PANEL_SCHEMA.fields}
-    types = dict(known)
-    types.update({c: T.StringType() for c in TEXT_COLUMNS})
-    return read_csv_typed(spark, path, types)
+    """The readable rows of panel extracts in CSV that carry no load time, with the
+    panel's own column types; text keeps its spelling."""
+    delivered = T.StructType([f for f in PANEL_SCHEMA.fields if f.name != LOADED_AT])
+    return read_extracts(spark, path, delivered, [KEY]).rows.drop("file")
 
 
 def read_roster_ids(spark: SparkSession, path: str, key: str = KEY) -> DataFrame:
