@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelkit.operators import classifier, features, households
+from panelkit.operators import features, households
 from panelkit.operators.feature_table import build_feature_table as build
 from panelkit.plans.inputs import masked_panel, panel, raw_panel, roster
-from panelkit.session import fresh_output_dir, materialize
+from panelkit.session import materialize
 
 TARGET = "2015-06-28"
 HORIZON = 5
@@ -20,11 +19,6 @@ def _months_before(at: str, horizon: int):
     return features.snapshot_range_filter(T - horizon, T)
 
 
-def _until(at: str):
-    """Scan filter for all snapshots up to ``at``."""
-    return F.col("fecha_dato") <= at
-
-
 def flank_recency(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
     """Months since each product's last two adoptions and drops before T."""
     return features.flank_recency(masked_panel(spark, data_dir, where=_months_before(at, horizon)), at, horizon)
@@ -79,20 +73,4 @@ def adopter_training_set(spark: SparkSession, data_dir: str, at: str = TARGET) -
 def build_feature_table(spark: SparkSession, data_dir: str, at: str = TARGET, horizon: int = HORIZON) -> DataFrame:
     """Point-in-time features and the adoption label of every customer and
     product at T."""
-    return build(materialize(spark, panel(spark, data_dir, where=_until(at))), at, horizon)
-
-
-def adoption_classifier(spark: SparkSession, data_dir: str, train_at: str = TARGET, test_at: str = "2016-05-28",
-                        model_dir: str | None = None) -> DataFrame:
-    """Fits the adoption base model on one month's features, saves it and
-    reports per-product AUC and counts on a later month."""
-    cur = materialize(spark, panel(spark, data_dir, where=_until(max(train_at, test_at))))
-    train = build(cur, train_at, HORIZON)
-    test = build(cur, test_at, HORIZON)
-    model = classifier.fit_adoption_model(train)
-    model.write().save(model_dir or fresh_output_dir(spark, "adoption_model"))
-    fitted = classifier.auc_by_item(classifier.score(model, train)).select(
-        "item_id", F.col("n").alias("n_train"), F.col("positives").alias("positives_train"), F.col("auc").alias("auc_train"))
-    held_out = classifier.auc_by_item(classifier.score(model, test)).select(
-        "item_id", F.col("n").alias("n_test"), F.col("positives").alias("positives_test"), F.col("auc").alias("auc_test"))
-    return fitted.join(held_out, "item_id", "full")
+    return build(materialize(spark, panel(spark, data_dir, where=_months_before(at, horizon))), at, horizon)

@@ -13,20 +13,20 @@ from panelkit.sources.tables import (
 )
 
 
-def raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_panel(spark, table_path(data_dir, "panel_months"))
+def raw_panel(spark: SparkSession, data_dir: str, table: str = "panel_months") -> DataFrame:
+    return read_panel(spark, table_path(data_dir, table))
 
 
 def panel(spark: SparkSession, data_dir: str, months: list[str] | None = None,
-          where: Column | None = None) -> DataFrame:
-    """The current panel: latest load of every (customer, month).
+          where: Column | None = None, table: str = "panel_months") -> DataFrame:
+    """The current panel: latest load of every (customer, month) of ``table``.
 
     ``months`` restricts it to those snapshots and ``where`` to rows passing
     a filter on the snapshot column; both are applied before deduplication
     (which is per customer and month anyway) so they reach the Parquet scan
     instead of waiting behind the customer exchange.
     """
-    raw = raw_panel(spark, data_dir)
+    raw = raw_panel(spark, data_dir, table)
     if months is not None:
         raw = raw.where(F.col(PERIOD).isin(list(months)))
     if where is not None:
@@ -35,7 +35,7 @@ def panel(spark: SparkSession, data_dir: str, months: list[str] | None = None,
 
 
 def masked_panel(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = (),
-                 where: Column | None = None) -> DataFrame:
+                 where: Column | None = None, table: str = "panel_months") -> DataFrame:
     """The current panel narrowed to customer, snapshot, ``columns`` and the
     packed ownership ``mask`` of the flag columns.
 
@@ -44,7 +44,7 @@ def masked_panel(spark: SparkSession, data_dir: str, columns: tuple[str, ...] =
     columns; jobs that only look at ownership changes start from this.
     ``where`` (on the snapshot column) is applied to the scan, as in ``panel``.
     """
-    raw = raw_panel(spark, data_dir)
+    raw = raw_panel(spark, data_dir, table)
     if where is not None:
         raw = raw.where(where)
     slim = raw.select(KEY, PERIOD, LOADED_AT, *columns, flag_mask(FLAG_COLUMNS).alias("mask"))

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MODEL_RECORD = "source string, path string, saved_at bigint"
 _LOCAL_DIRS: dict[int, str] = {}
 
 
@@ -37,6 +41,23 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def record_model(spark: SparkSession, kind: str, source: str, path: str) -> None:
+    """Notes in the shared folder that ``path`` holds a model of ``kind`` trained on the tables in ``source``."""
+    row = spark.createDataFrame([(source, path, time.time_ns())], MODEL_RECORD).coalesce(1)
+    row.write.mode("append").parquet(os.path.join(shared_dir(spark), "models", kind))
+
+
+def latest_model(spark: SparkSession, kind: str, source: str) -> str | None:
+    """Where the latest recorded model of ``kind`` for ``source`` is saved, or None."""
+    try:
+        records = spark.read.schema(MODEL_RECORD).parquet(os.path.join(shared_dir(spark), "models", kind))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return records.where(F.col("source") == source).agg(F.max_by("path", "saved_at")).first()[0]
+
+
 def materialize(spark: SparkSession, df, name: str = "table"):
     """Writes ``df`` once as a Parquet table in a new folder under the shared
     folder and returns a DataFrame reading it, cutting the lineage.
