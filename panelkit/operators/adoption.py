@@ -251,3 +251,36 @@ def history_gaps(raw: DataFrame) -> DataFrame:
     ).where(F.col("hi") - F.col("lo") >= 2)
     missing = F.array_except(F.sequence(F.col("lo") + 1, F.col("hi") - 1), F.col("seen"))
     return per.select(KEY, F.explode(missing).alias("t")).select(KEY, month_date(F.col("t")).alias("missing_month"))
+
+
+def product_retention(cur: DataFrame, flags: list[str] = FLAG_COLUMNS) -> DataFrame:
+    """Share of adoptions still held k months after taking the product up, per product.
+
+    An adoption is at risk at k while the customer has rows in all months since and held
+    the product up to then; a gap or the panel's end takes it out of the count without
+    being a drop. A customer's history has one short entry per month of the panel."""
+    entry = F.struct("t", "mask", "new_mask")
+    history = with_transitions(cur, flags).groupBy(KEY).agg(F.array_sort(F.collect_list(entry)).alias("hist"), F.bit_or("new_mask").alias("_any"))
+    starts = history.where("_any <> 0").select("hist", F.explode(F.filter("hist", lambda h: h["new_mask"] != 0)).alias("start"))
+    # How the products taken up at the start fare in each month after it.
+    begin = F.struct(F.col("start.t").alias("t"), F.col("start.new_mask").alias("held"),
+                     F.array().cast("array<struct<month_held:int,held:bigint,kept:bigint>>").alias("months"))
+
+    def step(state, h):
+        held = F.when(h["t"] == state["t"] + 1, state["held"]).otherwise(F.lit(0).cast("bigint"))
+        kept = held.bitwiseAND(h["mask"])
+        month = F.struct((h["t"] - F.col("start.t")).cast("int").alias("month_held"), held.alias("held"), kept.alias("kept"))
+        return F.struct(h["t"].alias("t"), kept.alias("held"),
+                        F.when(held != 0, F.concat(state["months"], F.array(month))).otherwise(state["months"]).alias("months"))
+
+    after = F.filter("hist", lambda h: h["t"] > F.col("start.t"))
+    months = starts.select(F.inline(F.aggregate(after, begin, step, lambda state: state["months"])))
+    patterns = months.groupBy("month_held", "held", "kept").agg(F.count("*").alias("c"))
+    risks = patterns.select("month_held", "kept", "c", F.explode(mask_items(F.col("held"), len(flags))).alias("item_id")).groupBy(
+        "item_id", "month_held").agg(
+        F.sum("c").alias("at_risk"), F.sum(F.col("c") * (1 - mask_bit(F.col("kept"), F.col("item_id")))).alias("dropped"))
+    # At most one row per product and month from here on.
+    since = Window.partitionBy("item_id").orderBy("month_held")
+    kept = F.collect_list(1 - F.col("dropped") / F.col("at_risk")).over(since)
+    return risks.select("item_id", "month_held", "at_risk", "dropped",
+                        F.aggregate(kept, F.lit(1.0), lambda a, b: a * b).alias("retained"))

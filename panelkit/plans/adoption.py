@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators import adoption
+from panelkit.operators import adoption, households, ranking
 from panelkit.operators.features import month_of, snapshot_range_filter
 from panelkit.plans.inputs import masked_panel, panel, products, raw_panel, roster
+from panelkit.session import materialize
 
 
 def new_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +68,19 @@ def history_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar months missing inside each customer's history."""
     return adoption.history_gaps(raw_panel(spark, data_dir))
+
+
+def product_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers keep a product after taking it up."""
+    return adoption.product_retention(masked_panel(spark, data_dir))
+
+
+def household_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers adopt a product more often when someone in their household has it."""
+    cur = materialize(spark, masked_panel(spark, data_dir, ("renta",)), "masked-panel")
+    return households.household_adoption(cur, households.infer_households(cur))
+
+
+def best_training_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each month's new products foretell those of every later month."""
+    return ranking.best_training_month(masked_panel(spark, data_dir))
