@@ -23,6 +23,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
     """The raw panel extract with its explicit schema (no inference pass)."""
     return spark.read.schema(PANEL_SCHEMA).parquet(path)

@@ -109,3 +109,11 @@ def test_sample_equals_the_n_smallest_hashes(spark, small_dir):
     for n in (1, 7, 50, everyone - 1, everyone):
         got = {r[0] for r in loading.sample_customers(raw, n, seed=9).select("ncodpers").distinct().collect()}
         assert got == set(ranked[:n])
+
+
+def test_sample_takes_the_smallest_hashes(spark):
+    rows = panel_rows(spark, [{"ncodpers": i * i, "fecha_dato": "2015-06-28"} for i in range(300)] * 2)
+    ranked = [r[0] for r in rows.select("ncodpers").distinct().orderBy(F.xxhash64(F.lit(9), "ncodpers")).collect()]
+    for n in (0, 1, 17, 299, 300, 301):
+        got = [r[0] for r in loading.sample_customers(rows, n, seed=9).select("ncodpers").collect()]
+        assert sorted(got) == sorted(ranked[:n] * 2)

@@ -4,6 +4,7 @@ must end in the same tables as the batch jobs."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from panelkit.operators import changes
 from panelkit.plans import streams
 from panelkit.plans.inputs import panel, raw_panel
 from panelkit.sources.tables import with_period_date
+from panelkit.streaming import upsert
 
 
 def _same(a, b):
@@ -36,6 +38,8 @@ def test_streams_survive_restarts_and_disorder(spark, small_dir):
     events = streams.stream_change_events(spark, data_dir, out["events"], max_files_per_trigger=1)
     counts = streams.stream_change_counts(spark, data_dir, out["counts"], max_files_per_trigger=2)
 
+    stored = spark.read.parquet(os.path.join(out["upsert"], "table"))
+    assert stored.count() == stored.select("ncodpers", "fecha_dato").distinct().count() == table.count()
     current = with_period_date(panel(spark, small_dir))
     _same(table, current.select(*table.columns))
     _same(events, changes.change_events(panel(spark, small_dir)).drop("month_id", "month_next_id"))
@@ -46,3 +50,18 @@ def test_folder_named_by_uri_streams_the_same_rows(spark, small_dir):
     data_dir = tempfile.mkdtemp(prefix="panelkit-stream-")
     raw_panel(spark, small_dir).limit(500).write.parquet(os.path.join(data_dir, "panel_months.parquet"))
     _same(streams.stream_panel_upsert(spark, f"file://{data_dir}"), streams.stream_panel_upsert(spark, data_dir))
+
+
+def test_interrupted_merge_is_finished_by_the_same_batch(spark, small_dir):
+    raw = raw_panel(spark, small_dir)
+    scratch = tempfile.mkdtemp(prefix="panelkit-merge-")
+    table, merged = os.path.join(scratch, "table"), os.path.join(scratch, "merged")
+    early, late = raw.where("ncodpers % 3 = 0"), raw.where("ncodpers % 3 <> 0 or fecha_dato < '2015-04-01'")
+    upsert.merge_batch(early, 0, table, merged)
+    upsert.merge_batch(late, 1, table, merged)
+    # As if the second batch had been stopped while it replaced partitions: one is gone.
+    first = spark.read.parquet(table).select("fecha_dato", "bucket").first()
+    shutil.rmtree(os.path.join(table, f"fecha_dato={first[0]}", f"bucket={first[1]}"))
+    upsert.merge_batch(late, 1, table, merged)
+    current = with_period_date(panel(spark, small_dir))
+    _same(upsert.read_current(spark, table).select(*current.columns), current)
