@@ -14,6 +14,7 @@ no task has to wait for another one.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,13 +30,17 @@ from panelkit.session import materialize
 
 SEQUENCE = 2048
 END = 1
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 150_000
 
+SLICE_BYTES = 1 << 22
+
+# Kinds of bytes: others are 0. A word opens where one kind follows another as listed in OPENS.
 SPACE, LETTER, MARK = 1, 2, 3
-_KIND = np.zeros(256, np.uint8)
-_KIND[list(b" \t\n\v\f\r")] = SPACE
-_KIND[[b for b in range(128) if chr(b).isalpha()]] = LETTER
-_KIND[list(b".,!?%$&*#;:")] = MARK
+KINDS = bytes(SPACE if b in b" \t\n\v\f\r" else MARK if b in b".,!?%$&*#;:" else LETTER if b < 128 and chr(b).isalpha() else 0
+              for b in range(256))
+OPENS = bytes((before == SPACE and after != SPACE) or (before, after) in ((LETTER, MARK), (MARK, LETTER))
+              for before in range(4) for after in range(4)).ljust(256)
+BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 class WordTokenizer:
@@ -43,7 +48,9 @@ class WordTokenizer:
     letters with punctuation.
 
     Such a tokenizer gives a text the ids of its words one after the other, so
-    each different word is encoded once and remembered.
+    each different word is encoded once and remembered. Two generations of up to
+    ``KNOWN_WORDS`` words are kept: when the younger one is full it becomes the older
+    one, and words that still occur move on to the next.
     """
 
     def __init__(self, path: str):
@@ -52,41 +59,46 @@ class WordTokenizer:
         # Lower-case ASCII letters stand for themselves; for them the model alone gives the same ids.
         self.bare = Tokenizer(self.whole.model)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
-        plain = [w.isalpha() and w.isascii() for w in words]
+        plain = [w.isalpha() for w in words]  # of bytes only ASCII letters count
         lower = iter(self.bare.encode_batch_fast(
             [w.lower().decode() for w, p in zip(words, plain) if p], add_special_tokens=False))
         other = iter(self.whole.encode_batch_fast(
             [w.decode() for w, p in zip(words, plain) if not p], add_special_tokens=False))
-        return [np.array(next(lower if p else other).ids, np.uint32).tobytes() for p in plain]
+        return [array("I", next(lower if p else other).ids).tobytes() for p in plain]
+
+    def _lookup(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        unknown = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in unknown if w in older)
+        new = list({w for w in unknown if w not in older})
+        known.update(zip(new, self._encode(new)))
+        return [known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts behind each other, and the number of ids of each text."""
         texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
         ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+        data = memoryview(texts.buffers()[2] or b"")[ends[0]:ends[-1]].tobytes()
         ends = ends - ends[0]
-        if not len(data):
+        if not data:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        kind = _KIND[data]
-        before, after = kind[:-1], kind[1:]
+        kind = np.frombuffer(data.translate(KINDS), np.uint8)
         opens = np.ones(len(data), bool)
-        opens[1:] = (((before == SPACE) & (after != SPACE)) | ((before == LETTER) & (after == MARK))
-                     | ((before == MARK) & (after == LETTER)))
+        opens[1:] = np.frombuffer((kind[:-1] << 2 | kind[1:]).tobytes().translate(OPENS), bool)
         opens[ends[:-1][ends[:-1] < len(data)]] = True
         starts = np.flatnonzero(opens)
-        data = np.where(kind == SPACE, np.uint8(32), data)
         pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [
-            None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
+            None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data.translate(BLANKS))]).dictionary_encode()
 
         words = [w.rstrip(b" ") for w in pieces.dictionary.to_pylist()]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        new = list({w for w in words if w not in self.known})
-        self.known.update(zip(new, self._encode(new)))
-        ids = [self.known[w] for w in words]
-        sizes = np.array([len(x) // 4 for x in ids])
+        ids = self._lookup(words)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         which = pieces.indices.to_numpy()
         counts = sizes[which]
         total = np.append(0, np.cumsum(counts))
@@ -104,7 +116,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int = END, key: str = "doc_id
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer)
         task, queued = TaskContext.get().partitionId(), {}
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             ids, counts = words.encode(batch["text"])
             ids = np.insert(ids, np.cumsum(counts), end).astype("<u4")
             ends = np.cumsum(counts + 1)
