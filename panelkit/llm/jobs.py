@@ -134,11 +134,11 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     html = F.coalesce("html", F.lit(""))
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", html.alias("html"), warc.sha1_base32(html).alias("digest"))
-    first = pages.groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
-    refers = pages.select("page_id", "digest").join(first, "digest").where("page_id > first_id").select(
-        F.col("page_id").alias("_id"), "first_id")
-    refers = materialize(spark, refers, "page-revisits")
-    rows = join_lookup(pages, refers, F.col("page_id") == F.col("_id"))
+    first = pages.groupBy("digest").agg(F.min("page_id").alias("_first"), F.count("*").alias("n")).where("n > 1")
+    first = materialize(spark, first.select(F.col("digest").alias("_digest"), "_first"), "page-revisits")
+    # Digests are unique there, so a page that is listed twice stays two records.
+    rows = join_lookup(pages, first, F.col("digest") == F.col("_digest")).withColumn(
+        "first_id", F.when(F.col("page_id") > F.col("_first"), F.col("_first")))
     record = F.concat(F.lit(PAGE_RECORD), F.col("page_id").cast("string"))
     records = rows.select(
         F.coalesce(record, F.lit(PAGE_RECORD)).alias("id"),

@@ -297,11 +297,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, key: str = "doc_id
     stretches of one language with their number of words. A null text or one
     without letters has ``und``, score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # As plain values: broadcasts name their classes, which executors without this package can't find.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(model).values()))
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = LanguageModel(*shared.value)
         for batch in text_slices(batches, "text"):
-            langs, score, spans = label_texts(shared.value, batch["text"])
+            langs, score, spans = label_texts(known, batch["text"])
             yield pa.record_batch([batch["id"], pa.array(langs, pa.string()), pa.array(score, pa.float64()), spans],
                                   names=["id", "lang", "score", "spans"])
 

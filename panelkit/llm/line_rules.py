@@ -28,7 +28,7 @@ BOILERPLATE = (
     r"(?i)\b(all rights reserved|privacy policy|cookie policy|terms of (use|service)|accept (all )?cookies"
     r"|enable javascript|click here|read more|sign in|log in|subscribe (now|to)|skip to content|lorem ipsum)\b"
 )
-BOILERPLATE_CHARS = 100
+BOILERPLATE_SHARE = 0.5
 
 
 def _marks(text: Column, marks: str) -> Column:
@@ -42,7 +42,8 @@ def line_fails(line: Column) -> Column:
     * navigation: at least three menu separators, one for every four words or more;
     * punctuation: symbols on at least every third word, or an exclamation or
       question mark for every two words in a line of four words or more;
-    * boilerplate: a stock phrase in a line of at most 100 characters.
+    * boilerplate: stock phrases make up at least half of the line, so a sentence that
+      happens to use one stays.
     """
     words = _marks(F.trim(line), " ") + 1
     menus, odd, cries = _marks(line, MENU_MARKS), _marks(line, ODD_MARKS), _marks(line, "!?")
@@ -51,7 +52,8 @@ def line_fails(line: Column) -> Column:
         marked & (((menus >= 3) & (menus * 4 >= words))
                   | ((odd >= 3) & (odd * 3 >= words))
                   | ((words >= 4) & (cries * 2 >= words)))
-    ) | ((F.length(line) <= BOILERPLATE_CHARS) & line.rlike(BOILERPLATE))
+    ) | (line.rlike(BOILERPLATE) & (
+        F.length(F.regexp_replace(line, BOILERPLATE, "")) <= F.length(F.trim(line)) * F.lit(1 - BOILERPLATE_SHARE)))
 
 
 def clean_lines(docs: DataFrame, text: str = "text", min_left: float = MIN_TEXT_LEFT) -> DataFrame:
@@ -77,7 +79,8 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Repeated windows are found by sorting numbers that hold a window's hash in
     the upper bits and its position in the lower ones, as many as the text
-    needs. So the cost is n log n also for very long texts.
+    needs. So the cost is n log n also for very long texts. Where hashes agree, the
+    words themselves are compared.
     """
     value = F.col(text)
     lines = F.filter(F.split(value, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -98,13 +101,19 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     windows = F.expr("transform(_words, (word, i) -> "
                      "shiftleft(xxhash64(word, get(_words, i + 1), get(_words, i + 2)), _bits) + i)")
     rows = rows.select(
-        *keep, "word_chars", "n_symbols", "n_words", "n_dup_lines", "_bits",
+        *keep, "word_chars", "n_symbols", "n_words", "n_dup_lines", "_bits", "_words",
         F.sort_array(F.slice(windows, F.lit(1), F.greatest(F.size("_words") - 2, F.lit(0)))).alias("_windows"),
     )
     # Neighbours in sort order that differ only in their position bits are the same window.
+    place = "cast({0} - shiftleft(shiftright({0}, _bits), _bits) as int)"
+
+    def same(other: str) -> str:
+        words = [f"get(_words, {place.format('w')} + {i}) = get(_words, {place.format(other)} + {i})" for i in range(3)]
+        return f"(shiftright(w ^ {other}, _bits) = 0 and {' and '.join(words)})"
+
     rows = rows.withColumn("_starts", F.expr(
-        "sort_array(transform(filter(_windows, (w, i) -> shiftright(w ^ get(_windows, i - 1), _bits) = 0"
-        " or shiftright(w ^ get(_windows, i + 1), _bits) = 0), w -> w - shiftleft(shiftright(w, _bits), _bits)))"))
+        f"sort_array(transform(filter(_windows, (w, i) -> {same('get(_windows, i - 1)')} or {same('get(_windows, i + 1)')}),"
+        " w -> w - shiftleft(shiftright(w, _bits), _bits)))"))
     covered = F.expr("aggregate(transform(_starts, (at, i) -> least(3, coalesce(get(_starts, i + 1) - at, 3))),"
                      " 0L, (total, words) -> total + words)")
     rows = rows.withColumn("n_repeat_words", covered)

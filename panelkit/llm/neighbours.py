@@ -31,11 +31,11 @@ BLOCK_QUERIES = 512
 
 def integer_vectors(vector: str = "embedding", scale: int = 256) -> Column:
     """``floor(scale * x)`` of every component, computed as double; null if the vector is
-    null or empty or a component is null, infinite or not a number."""
+    null or a component is null, infinite or not a number."""
     x = F.col(vector)
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))))
     whole = F.transform(x, lambda v: F.floor(F.when(~bad, v).cast("double") * scale).cast("int"))
-    return F.when((F.size(x) > 0) & ~bad, whole)
+    return F.when(~bad, whole)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -156,9 +156,12 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, pivots: int = PI
     spark = vectors.sparkSession
     usable = F.col("id").isNotNull() & F.col("vector").isNotNull()
     same = Window.partitionBy("vector").orderBy("id")
-    rows = vectors.where(usable).select("id", "vector").withColumn("_n", F.row_number().over(same))
-    rows = materialize(spark, rows.where(F.col("_n") <= k + 1).drop("_n"), "search-vectors")
-    asked = queries.where(usable).select("id", "vector")
+    rows = vectors.where(usable).select("id", "vector", F.dense_rank().over(same).alias("_n"),
+                                        F.lag("id").over(same).eqNullSafe(F.col("id")).alias("_again"))
+    rows = materialize(spark, rows.where((F.col("_n") <= k + 1) & ~F.col("_again")).select("id", "vector"), "search-vectors")
+    asked = queries.where(usable).groupBy("id").agg(F.min("vector").alias("vector"))
+    # A query may meet its own id this often among its nearest.
+    own = rows.groupBy("id").count().agg(F.max("count")).first()[0] or 1
     square = F.aggregate("vector", F.lit(0).cast("long"), lambda s, x: s + x.cast("long") * x)
     total, longest, width = rows.agg(F.count("*"), F.max(square), F.max(F.size("vector"))).first()
     width = max(width or 1, asked.agg(F.max(F.size("vector"))).first()[0] or 1)
@@ -177,7 +180,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, pivots: int = PI
         return {r[0]: (r[1], r[2]) for r in df.groupBy("cell").agg(F.count("*"), F.max("far")).collect()}
 
     query_cells, cells = summary(asked), summary(rows)
-    bounds = neighbour_bounds(query_cells, cells, apart, k)
+    bounds = neighbour_bounds(query_cells, cells, apart, k + own - 1)
     parts = query_parts({c: n for c, (n, _) in query_cells.items()}, apart)
     spare, least = 1e-6 * longest, {}  # for rounding
     for cell, bound in bounds.items():

@@ -19,6 +19,14 @@ from panelkit.session import materialize
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LINK = r"""\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 NUMBERED = r"\.[0-9]+(:[0-9]*)?$"
+# Second-level domains under which countries register names for anyone.
+SECOND_LEVEL = r"^(ac|co|com|edu|firm|gen|gob|gouv|gov|govt|id|ind|info|ltd|me|mil|ne|net|nhs|nom|or|org|plc|sch|web)\.[a-z]{2}$"
+# Services that give every customer a name below their own.
+HOSTING = (
+    "amazonaws.com", "appspot.com", "azurewebsites.net", "blogspot.com", "cloudfront.net", "firebaseapp.com", "github.io",
+    "gitlab.io", "herokuapp.com", "livejournal.com", "netlify.app", "pages.dev", "substack.com", "tumblr.com", "typepad.com",
+    "vercel.app", "web.app", "weebly.com", "wixsite.com", "wordpress.com",
+)
 DAMPING = 0.85
 TOLERANCE = 1e-4
 BLOCK_SHARE = 0.5
@@ -67,13 +75,19 @@ def with_rule(pages: DataFrame, rules: list[Rule]) -> DataFrame:
         {"rule": F.col("_rule.rule"), "allowed": F.col("_rule.allowed")}).drop("_rule")
 
 
+def shared_domain(host: Column) -> Column:
+    """Whether unrelated owners have domains below ``host``: top-level domains, second-level ones
+    such as ``co.uk``, and hosting services."""
+    return ~host.contains(".") | host.rlike(SECOND_LEVEL) | host.isin(*HOSTING)
+
+
 def host_edges(pages: DataFrame, html: str = "html") -> DataFrame:
     """Links between different hosts: ``src``, ``dst`` and ``links``.
 
     These are the absolute links in the pages, and one link each way between a
     host and its parent domain, that one and its own parent, and so on, as they usually
-    belong to one owner. A parent needs two labels at least, so top-level domains join nobody.
-    Numeric addresses have no parents.
+    belong to one owner. Domains that unrelated owners share (:func:`shared_domain`) join
+    nobody. Numeric addresses have no parents.
     """
     targets = F.regexp_extract_all(F.translate(F.col(html), UPPER, LOWER), F.lit(LINK), 1)
     links = pages.select(F.col("host").alias("src"), F.explode(targets).alias("dst"))
@@ -83,7 +97,7 @@ def host_edges(pages: DataFrame, html: str = "html") -> DataFrame:
     lines = hosts.select(chain.alias("line"))
     parents = lines.select(F.explode(F.arrays_zip(
         F.slice("line", 1, F.size("line") - 1).alias("src"), F.slice("line", 2, F.size("line")).alias("dst")))
-        .alias("pair")).select("pair.src", "pair.dst").distinct()
+        .alias("pair")).select("pair.src", "pair.dst").where(~shared_domain(F.col("dst"))).distinct()
     both = links.unionByName(parents).unionByName(parents.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return both.where("src <> '' and dst <> '' and src <> dst").groupBy("src", "dst").agg(F.count("*").alias("links"))
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
@@ -10,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import panelkit
 from panelkit.llm import language, licences, line_rules, mixing, quality_model, simhash
 from panelkit.llm.licence_templates import TEXTS
 
@@ -217,3 +221,34 @@ def test_held_out_fold_follows_the_id(spark):
 
     got = spark.range(50).select("id", held_out("id").alias("out")).collect()
     assert all(r.out == (zlib.crc32(str(r.id).encode()) % 5 == 0) for r in got)
+
+
+def test_sentences_with_a_stock_phrase_stay(spark):
+    lines = ["Children who read more do better at school.", "Please sign in at the desk when you arrive.",
+             "Read more", "© 2015 All rights reserved.", "Sign in | Subscribe now"]
+    row = line_rules.clean_lines(documents(spark, [(1, "\n".join(lines), None, None)])).first()
+    assert row.clean_text.split("\n") == lines[:2]
+
+
+def test_long_text_of_different_words_repeats_none(spark):
+    docs = spark.createDataFrame([(" ".join(map(str, range(3_000_000))),)], "text string")
+    row = line_rules.text_measures(docs).first()
+    assert (row.n_words, row.n_repeat_words) == (3_000_000, 0)
+
+
+def test_languages_are_identified_by_workers_without_this_package(tmp_path):
+    script = tmp_path / "job.py"
+    script.write_text(f"""
+import sys
+sys.path.insert(0, {os.path.dirname(os.path.dirname(panelkit.__file__))!r})
+from pyspark.sql import SparkSession
+from panelkit.llm import language
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+rows = [(i, t, l) for i in range(20) for t, l in (("the cat and the dog", "en"), ("der Hund und die Katze", "de"))]
+docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+found = language.identify_languages(docs, language.fit_languages(docs)).collect()
+print(sorted({{r.lang for r in found}}))
+""")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert "['de', 'en']" in done.stdout, done.stderr[-2000:]

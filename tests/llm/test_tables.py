@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelkit.llm import neighbours, packing, url_trust, warc
-from panelkit.llm.jobs import vocabulary
+from panelkit.llm.jobs import archive_pages, vocabulary
 
 RULES = [url_trust.Rule("org/", True), url_trust.Rule("example.org/es/", False), url_trust.Rule("com/de/", False)]
 
@@ -70,6 +70,34 @@ def test_search_matches_brute_force(spark, monkeypatch, clustered):
     assert neighbours.nearest(vectors, vectors.limit(0)).count() == 0
 
 
+def test_search_with_repeated_rows(spark):
+    # Made-up vectors: id 50 comes seven times, 100 with two vectors, 7 without components.
+    rows = [(50, [2, 1])] * 7 + [(i, [i % 4, 1]) for i in range(51, 60)] + [(100, [1, 1]), (100, [3, 1])] * 2 + [(7, [])]
+    vectors = spark.createDataFrame(rows, "id long, vector array<int>")
+    got = sorted(tuple(r) for r in neighbours.nearest(vectors.where("id % 50 = 0"), vectors, k=5, pivots=3).collect())
+    expected = []
+    for q, asked in ((50, [2, 1]), (100, [1, 1])):
+        scores = {(-sum(a * b for a, b in zip(asked, v)), i) for i, v in map(lambda r: (r[0], tuple(r[1])), rows) if i != q}
+        expected += [(q, n, i, -s) for n, (s, i) in enumerate(sorted(scores)[:5], 1)]
+    assert got == expected
+
+
+def test_page_archive_has_a_record_for_each_row(spark):
+    folder = tempfile.mkdtemp(prefix="panelkit-pages-")
+    rows = [(3, "http://a/3", "<p>one</p>"), (3, "http://a/3", "<p>one</p>"), (5, "http://a/5", "<p>one</p>"), (6, None, None), (7, None, "")]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(os.path.join(folder, "pages.parquet"))
+    got = sorted((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in archive_pages(spark, folder).collect())
+    assert got == [(3, 10, "response", None), (3, 10, "response", None), (5, 10, "revisit", 3), (6, 0, "response", None), (7, 0, "revisit", 6)]
+
+
+def test_shared_domains_join_no_owners(spark):
+    hosts = ["spam.co.uk", "innocent.co.uk", "www.innocent.co.uk", "bad.github.io", "good.github.io", "a.example.com", "example.com"]
+    pages = spark.createDataFrame([(i, f"http://{h}/", None) for i, h in enumerate(hosts)], "page_id long, url string, html string")
+    rules = [url_trust.Rule(r, False) for r in ("spam.co.uk/", "bad.github.io/", "a.example.com/")]
+    blocked = {r.host for r in url_trust.judge_urls(pages, rules).where("verdict = 'block'").collect()}
+    assert blocked == {"spam.co.uk", "bad.github.io", "a.example.com", "example.com"}
+
+
 def test_archives_give_back_what_was_written(spark):
     payloads = [b"", b"<p>one</p>", "é€\r\n\r\n".encode() * 5000, bytes(range(256)) * 9000]
     rows = [(f"urn:x:{i}", "response", f"http://a/{i}\r\nX: y", None, "ABC", len(p), p) for i, p in enumerate(payloads)]
