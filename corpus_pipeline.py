@@ -16,10 +16,12 @@ from panelkit.session import materialize
 
 def clean_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes failing lines from the texts, and documents that the quality rules reject."""
-    cleaned = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    judged = line_rules.judge_documents(docs).withColumns(cleaned).select(*docs.columns, "kept")
+    # The row travels in one column, so that no column of its own is taken for a measure.
+    row = F.col("_row").withField("text", F.col("clean_text")).withField("n_chars", F.length("clean_text").cast("long"))
+    judged = line_rules.judge_documents(docs.select(F.struct(*docs.columns).alias("_row"), "text")).select(row.alias("_row"), "kept")
     # Written before the filter: Spark would otherwise work out the measures once for it and once for the rows.
-    return materialize(spark, judged, "judged-documents").where("kept").drop("kept")
+    kept = materialize(spark, judged, "judged-documents").where("kept").select("_row.*")
+    return kept.select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
