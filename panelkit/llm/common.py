@@ -18,6 +18,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 BROADCAST_ROWS = 100_000
 SLICE_BYTES = 1 << 20
 TEXT_ROWS = 2000
+BATCH_BYTES = 4 << 20
 FOLDS = 5
 
 
@@ -65,6 +66,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_
 
 
 def map_texts(rows: DataFrame, function, schema: str) -> DataFrame:
-    """``mapInArrow`` over rows with whole texts, of which Spark then hands over few at a time."""
+    """``mapInArrow`` over rows with whole texts, of which Spark then hands over few megabytes at a time."""
     rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return rows.mapInArrow(function, schema)
