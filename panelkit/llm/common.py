@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -52,6 +53,16 @@ def held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % FOLDS == 0
 
 
+def release_memory() -> None:
+    """Gives unused memory back to the system, because Python workers stay for later tasks.
+
+    Freed lists and texts leave the C library's heap only when it is trimmed, which glibc offers."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of about ``size`` bytes of ``text``, one row at
     least, so that vectorised work on them needs little memory."""
@@ -62,7 +73,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = SLICE_
             end = max(at + 1, int(taken.searchsorted((taken[at - 1] if at else 0) + size, "right")))
             yield batch.slice(at, end - at)
             at = end
-        pa.default_memory_pool().release_unused()  # workers stay for later tasks
+        release_memory()
 
 
 def map_texts(rows: DataFrame, function, schema: str) -> DataFrame:

@@ -30,9 +30,9 @@ from panelkit.session import materialize
 
 SEQUENCE = 2048
 END = 1
-KNOWN_WORDS = 150_000
+KNOWN_WORDS = 100_000
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 
 # Kinds of bytes: others are 0. A word opens where one kind follows another as listed in OPENS.
 SPACE, LETTER, MARK = 1, 2, 3
