@@ -8,7 +8,7 @@ changed (row, flag) pairs are expanded, never all 24 per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.catalog import FLAG_COLUMNS, KEY, PERIOD
@@ -33,8 +33,15 @@ def index_periods(df: DataFrame, period: str = PERIOD) -> DataFrame:
     )
 
 
-def _flag_names(flags: list[str]):
-    return F.array(*[F.lit(f) for f in flags])
+def changed_flags(flags: list[str] = FLAG_COLUMNS) -> Column:
+    """(``variable``, ``value``) of every flag in ``added_mask`` ('Added') and ``dropped_mask`` ('Dropped')."""
+    names = F.array(*[F.lit(f) for f in flags])
+
+    def listed(mask: str, value: str) -> Column:
+        return F.transform(mask_items(F.col(mask), len(flags)),
+                           lambda i: F.struct(F.get(names, i).alias("variable"), F.lit(value).alias("value")))
+
+    return F.concat(listed("added_mask", "Added"), listed("dropped_mask", "Dropped"))
 
 
 def change_events(cur: DataFrame, flags: list[str] = FLAG_COLUMNS, key: str = KEY,
@@ -45,16 +52,8 @@ def change_events(cur: DataFrame, flags: list[str] = FLAG_COLUMNS, key: str = KE
     ``month_next_id`` number the observed periods.
     """
     tr = with_transitions(cur, flags, key, period).withColumn(period, parse_date(period))
-    names = _flag_names(flags)
-    n = len(flags)
     events = tr.where((F.col("added_mask") != 0) | (F.col("dropped_mask") != 0)).select(
-        key, period,
-        F.explode(F.concat(
-            F.transform(mask_items(F.col("added_mask"), n),
-                        lambda i: F.struct(F.get(names, i).alias("variable"), F.lit("Added").alias("value"))),
-            F.transform(mask_items(F.col("dropped_mask"), n),
-                        lambda i: F.struct(F.get(names, i).alias("variable"), F.lit("Dropped").alias("value"))),
-        )).alias("ev"),
+        key, period, F.explode(changed_flags(flags)).alias("ev"),
     )
     months = index_periods(tr.select(period), period)
     return events.join(F.broadcast(months), period).select(

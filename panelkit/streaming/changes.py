@@ -1,152 +1,116 @@
 """Product change events and their monthly counts, maintained from a stream.
 
 A late or restated extract row changes the events of its own month and of the
-customer's next observed month. The stream therefore keeps, per customer, the
-latest load of each month (month, load time, owned-item mask) in
-``applyInPandasWithState``; the state of one customer is bounded by the
-length of the history. When rows of a customer arrive, its events are
-recomputed and emitted whole (a marker row plus every event), together with
-the signed difference against the events emitted before, which the sink sums
-per month and product. The event table is, per customer, the latest batch's
-events; the counts are the sums of all differences, so a replayed batch
-(which overwrites its own folder) is never counted twice.
+customer's next observed month. Every micro-batch therefore works out the events of
+the customers it touches anew, from all of their loads so far. Three tables hold what
+the stream knows, each with a folder for every batch:
+
+* ``loads``: the delivered rows, narrowed to customer, month, load time and owned-item mask;
+* ``events``: the touched customers' items added and dropped, one row for each month with
+  a change. A customer's events are those of the latest batch that lists the customer; a
+  row without a month stands for a customer who had events before;
+* ``count_deltas``: by how much the batch changes each month's counts.
+
+A batch reads only folders of earlier batches and its own, and overwrites its own. One that
+is replayed after a stop therefore neither loses nor counts anything twice. No state is kept
+in memory.
 """
 
 from __future__ import annotations
 
 import os
-import sys
-from collections import Counter
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panelkit.catalog import FLAG_COLUMNS, KEY, LOADED_AT, PERIOD
 from panelkit.functions.calendar import parse_date
-from panelkit.functions.flags import flag_mask
+from panelkit.functions.flags import flag_mask, mask_bit
+from panelkit.operators.changes import changed_flags
+from panelkit.sources.tables import current_panel
 
 BATCH = "batch_id"
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField(KEY, T.LongType()), T.StructField(PERIOD, T.StringType()),
-    T.StructField("variable", T.StringType()), T.StructField("value", T.StringType()), T.StructField("delta", T.IntegerType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("months", T.ArrayType(T.StringType())),
-    T.StructField("loads", T.ArrayType(T.LongType())),
-    T.StructField("masks", T.ArrayType(T.LongType())),
-])
-
-
-def _events(history: dict[str, tuple[int, int]], flags: list[str]) -> list[tuple[str, str, str]]:
-    """(month, flag, Added/Dropped) between consecutive months of one customer."""
-    out = []
-    months = sorted(history)
-    for prev, cur in zip(months, months[1:]):
-        before, after = history[prev][1], history[cur][1]
-        for i, f in enumerate(flags):
-            b, a = (before >> i) & 1, (after >> i) & 1
-            if a != b:
-                out.append((cur, f, "Added" if a else "Dropped"))
-    return out
-
-
-def customer_change_function(flags: list[str] = FLAG_COLUMNS):
-    """The per-customer state update used by :func:`change_stream`."""
-    def update(key, batches, state):
-        customer = int(key[0])
-        if state.exists:
-            months, loads, masks = state.get
-            history = {m: (int(l), int(k)) for m, l, k in zip(months, loads, masks)}
-        else:
-            history = {}
-        before = _events(history, flags)
-        seen_months = set()
-        for pdf in batches:
-            for m, l, k in zip(pdf[PERIOD], pdf["load_us"], pdf["mask"]):
-                seen_months.add(m)
-                if m not in history or int(l) >= history[m][0]:
-                    history[m] = (int(l), int(k))
-        after = _events(history, flags)
-        state.update((list(history), [v[0] for v in history.values()], [v[1] for v in history.values()]))
-        rows = [("marker", customer, None, None, None, 0)]
-        rows += [("event", customer, m, f, v, 0) for m, f, v in after]
-        diff = Counter(after)
-        diff.subtract(Counter(before))
-        rows += [("delta", customer, m, f, v, int(n)) for (m, f, v), n in diff.items() if n != 0]
-        rows += [("month", customer, m, None, None, 0) for m in seen_months]
-        yield pd.DataFrame(rows, columns=OUTPUT_SCHEMA.fieldNames())
-
-    return update
-
-
-def change_stream(stream: DataFrame, flags: list[str] = FLAG_COLUMNS) -> DataFrame:
-    """Streaming per-customer change records (see the module description).
-
-    The state function and its helpers are shipped to the Python workers by
-    value, so the workers need pandas but not this package."""
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    slim = stream.select(KEY, PERIOD, F.unix_micros(F.col(LOADED_AT)).alias("load_us"), flag_mask(flags).alias("mask"))
-    return slim.groupBy(KEY).applyInPandasWithState(
-        customer_change_function(flags), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout,
-    )
+LOADS_SCHEMA = f"{KEY} bigint, {PERIOD} string, {LOADED_AT} timestamp, mask bigint, {BATCH} bigint"
+EVENTS_SCHEMA = f"{KEY} bigint, {PERIOD} string, added_mask bigint, dropped_mask bigint, {BATCH} bigint"
+COUNTS_SCHEMA = f"{PERIOD} string, variable string, added bigint, dropped bigint, {BATCH} bigint"
+
+
+def _table(spark: SparkSession, out_dir: str, name: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, name))
+
+
+def _write(rows: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"{BATCH}={batch_id}"))
+
+
+def _changes(loads: DataFrame) -> DataFrame:
+    """Items added and dropped against the customer's previous row, for each month with a change."""
+    before = F.lag("mask").over(Window.partitionBy(KEY).orderBy(PERIOD))
+    rows = current_panel(loads).withColumn("before", before).where(F.col("mask") != F.col("before"))
+    return rows.select(KEY, PERIOD, F.col("mask").bitwiseAND(F.bitwise_not("before")).alias("added_mask"),
+                       F.col("before").bitwiseAND(F.bitwise_not("mask")).alias("dropped_mask"))
+
+
+def _latest(events: DataFrame) -> DataFrame:
+    """The events of the latest batch that lists the customer."""
+    last = events.withColumn("_last", F.max(BATCH).over(Window.partitionBy(KEY)))
+    return last.where((F.col(BATCH) == F.col("_last")) & F.col(PERIOD).isNotNull()).drop("_last", BATCH)
+
+
+def _monthly_counts(changes: DataFrame, flags: list[str]) -> DataFrame:
+    """Sums of ``sign`` over the rows that add and drop each flag, for each month and flag."""
+    def total(mask: str, i: int) -> Column:
+        return F.sum(mask_bit(F.col(mask), i) * F.col("sign")).cast("bigint")
+
+    sums = changes.groupBy(PERIOD).agg(*[total(f"{side}_mask", i).alias(f"{side}{i}")
+                                         for i in range(len(flags)) for side in ("added", "dropped")])
+    each = [F.struct(F.lit(f).alias("variable"), F.col(f"added{i}").alias("added"), F.col(f"dropped{i}").alias("dropped"))
+            for i, f in enumerate(flags)]
+    return sums.select(PERIOD, F.inline(F.array(*each)))
+
+
+def merge_changes(batch: DataFrame, batch_id: int, out_dir: str, flags: list[str] = FLAG_COLUMNS) -> None:
+    """Brings the tables in ``out_dir`` up to date with a batch of extract rows; doing it again changes nothing."""
+    spark = batch.sparkSession
+    _write(batch.select(KEY, PERIOD, LOADED_AT, flag_mask(flags).alias("mask")), out_dir, "loads", batch_id)
+    loads = _table(spark, out_dir, "loads", LOADS_SCHEMA).where(F.col(BATCH) <= batch_id)
+    arrived = loads.where(F.col(BATCH) == batch_id)
+    months = arrived.select(PERIOD).distinct().select(
+        PERIOD, *[F.lit(0).cast("bigint").alias(c) for c in ("added_mask", "dropped_mask")], F.lit(1).alias("sign"))
+    if batch_id == 0:
+        _write(_changes(loads.drop(BATCH)), out_dir, "events", batch_id)
+        replaced = None
+    else:
+        touched = arrived.select(KEY).distinct()
+        earlier = _table(spark, out_dir, "events", EVENTS_SCHEMA).where(F.col(BATCH) < batch_id)
+        replaced = _latest(earlier.join(touched, KEY, "left_semi"))
+        events = _changes(loads.drop(BATCH).join(touched, KEY, "left_semi"))
+        _write(events.unionByName(replaced.select(KEY).distinct(), allowMissingColumns=True), out_dir, "events", batch_id)
+    events = _table(spark, out_dir, "events", EVENTS_SCHEMA).where((F.col(BATCH) == batch_id) & F.col(PERIOD).isNotNull())
+    signed = months.unionByName(events.select(PERIOD, "added_mask", "dropped_mask", F.lit(1).alias("sign")))
+    if replaced is not None:
+        signed = signed.unionByName(replaced.select(PERIOD, "added_mask", "dropped_mask", F.lit(-1).alias("sign")))
+    _write(_monthly_counts(signed, flags), out_dir, "count_deltas", batch_id)
 
 
 def start_change_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
                         flags: list[str] = FLAG_COLUMNS) -> StreamingQuery:
-    """Maintains ``out_dir/events`` and ``out_dir/count_deltas``."""
-    events_dir, counts_dir = os.path.join(out_dir, "events"), os.path.join(out_dir, "count_deltas")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.where(F.col("kind").isin("marker", "event")).select(KEY, PERIOD, "variable", "value") \
-                .write.mode("overwrite").parquet(os.path.join(events_dir, f"{BATCH}={batch_id}"))
-            deltas = batch.where(F.col("kind") == "delta").groupBy(PERIOD, "variable", "value") \
-                .agg(F.sum("delta").cast("bigint").alias("delta"))
-            months = batch.where(F.col("kind") == "month").select(PERIOD).distinct().select(
-                PERIOD, F.lit(None).cast("string").alias("variable"), F.lit(None).cast("string").alias("value"),
-                F.lit(0).cast("bigint").alias("delta"))
-            deltas.unionByName(months).write.mode("overwrite").parquet(os.path.join(counts_dir, f"{BATCH}={batch_id}"))
-        finally:
-            batch.unpersist()
-
-    writer = change_stream(stream, flags).writeStream.outputMode("update") \
-        .option("checkpointLocation", checkpoint_dir).foreachBatch(write_batch)
+    """Maintains the tables ``loads``, ``events`` and ``count_deltas`` in ``out_dir``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, batch_id: merge_changes(batch, batch_id, out_dir, flags))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current events: per customer, the events of the latest batch that touched it."""
-    schema = T.StructType([T.StructField(KEY, T.LongType()), T.StructField(PERIOD, T.StringType()),
-                           T.StructField("variable", T.StringType()), T.StructField("value", T.StringType()),
-                           T.StructField(BATCH, T.LongType())])
-    rows = spark.read.schema(schema).parquet(os.path.join(out_dir, "events"))
-    latest = rows.withColumn("_last", F.max(BATCH).over(Window.partitionBy(KEY)))
-    return latest.where((F.col(BATCH) == F.col("_last")) & F.col("variable").isNotNull()).select(
-        KEY, parse_date(PERIOD).alias(PERIOD), "variable", "value")
-
-
-def read_counts(spark: SparkSession, out_dir: str, flags: list[str] = FLAG_COLUMNS) -> DataFrame:
-    """Monthly added and dropped counts per flag: the sum of all batches'
-    differences, zero-filled over every month seen and every flag."""
-    schema = T.StructType([T.StructField(PERIOD, T.StringType()), T.StructField("variable", T.StringType()),
-                           T.StructField("value", T.StringType()), T.StructField("delta", T.LongType()),
-                           T.StructField(BATCH, T.LongType())])
-    rows = spark.read.schema(schema).parquet(os.path.join(out_dir, "count_deltas"))
-    sums = rows.where(F.col("variable").isNotNull()).groupBy(PERIOD, "variable").agg(
-        F.sum(F.when(F.col("value") == "Added", F.col("delta")).otherwise(0)).alias("added"),
-        F.sum(F.when(F.col("value") == "Dropped", F.col("delta")).otherwise(0)).alias("dropped"),
-    )
-    grid = rows.select(PERIOD).distinct().crossJoin(
-        F.broadcast(spark.createDataFrame([(f,) for f in flags], "variable string")))
-    return grid.join(sums, [PERIOD, "variable"], "left").select(
-        parse_date(PERIOD).alias(PERIOD), "variable",
-        F.coalesce(F.col("added"), F.lit(0)).cast("bigint").alias("added"),
-        F.coalesce(F.col("dropped"), F.lit(0)).cast("bigint").alias("dropped"),
-    )
+def read_events(spark: SparkSession, out_dir: str, flags: list[str] = FLAG_COLUMNS) -> DataFrame:
+    """Current events: per customer, those of the latest batch that lists the customer."""
+    return _latest(_table(spark, out_dir, "events", EVENTS_SCHEMA)).select(
+        KEY, parse_date(PERIOD).alias(PERIOD), F.inline(changed_flags(flags)))
+
+
+def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Monthly added and dropped counts per flag, zeros included: the sums of all batches' differences."""
+    counts = _table(spark, out_dir, "count_deltas", COUNTS_SCHEMA).groupBy(PERIOD, "variable").agg(
+        F.sum("added").alias("added"), F.sum("dropped").alias("dropped"))
+    return counts.select(parse_date(PERIOD).alias(PERIOD), "variable", "added", "dropped")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from panelkit.operators import changes
 from panelkit.plans import streams
 from panelkit.plans.inputs import panel, raw_panel
 from panelkit.sources.tables import with_period_date
+from panelkit.streaming import changes as change_tables
 from panelkit.streaming import upsert
+from tests.rows import panel_rows
 
 
 def _same(a, b):
@@ -65,3 +68,27 @@ def test_interrupted_merge_is_finished_by_the_same_batch(spark, small_dir):
     upsert.merge_batch(late, 1, table, merged)
     current = with_period_date(panel(spark, small_dir))
     _same(upsert.read_current(spark, table).select(*current.columns), current)
+
+
+def test_late_load_revises_events_and_a_repeated_batch_counts_once(spark):
+    # Made-up history: the second batch restates May, so that April's product is kept and June's drop is the only change.
+    out, flag = tempfile.mkdtemp(prefix="panelkit-changes-"), "ind_cco_fin_ult1"
+    first = panel_rows(spark, [{"ncodpers": 1, "fecha_dato": f"2015-0{m}-28", flag: v, "ingested_at": datetime(2015, 7, 1)}
+                               for m, v in ((4, 1), (5, 0), (6, 0))])
+    late = panel_rows(spark, [{"ncodpers": 1, "fecha_dato": "2015-05-28", flag: 1, "ingested_at": datetime(2015, 8, 1)}])
+    for number, batch in enumerate((first, late, late)):
+        change_tables.merge_changes(batch, min(number, 1), out)
+        events = [(str(r.fecha_dato), r.variable, r.value) for r in change_tables.read_events(spark, out).collect()]
+        assert events == [(f"2015-0{5 if number == 0 else 6}-28", flag, "Dropped")]
+        counts = change_tables.read_counts(spark, out)
+        assert counts.count() == 3 * 24
+        assert [(str(r.fecha_dato), r.variable, r.dropped) for r in counts.where("added <> 0 or dropped <> 0").collect()] == [
+            (events[0][0], flag, 1)]
+
+
+def test_first_batch_of_an_upsert_is_written_once(spark, small_dir):
+    scratch = tempfile.mkdtemp(prefix="panelkit-merge-")
+    table, merged = os.path.join(scratch, "table"), os.path.join(scratch, "merged")
+    upsert.merge_batch(raw_panel(spark, small_dir), 0, table, merged)
+    assert not os.path.exists(merged)
+    assert upsert.read_current(spark, table).count() == panel(spark, small_dir).count()
