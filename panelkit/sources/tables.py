@@ -66,6 +66,16 @@ def current_panel(raw: DataFrame, key: str = KEY, period: str = PERIOD,
     )
 
 
+def latest_loads(raw: DataFrame, part: str, order: tuple[str, ...] = (PERIOD, KEY)) -> DataFrame:
+    """The current panel of rows dealt out by month and ``part``, a column that follows from the
+    customer, and sorted by ``order`` within each task.
+
+    For tables written by month: the exchange and the sort that find the latest loads also
+    lay the rows out for the writer."""
+    newer = F.lag(PERIOD).over(Window.partitionBy(*order, *{part} - {*order}).orderBy(F.col(LOADED_AT).desc()))
+    return raw.repartition(PERIOD, part).withColumn("_newer", newer).where(F.col("_newer").isNull()).drop("_newer")
+
+
 def with_period_date(df: DataFrame, period: str = PERIOD) -> DataFrame:
     """Replace the snapshot text with a date column of the same name."""
     return df.withColumn(period, parse_date(period))

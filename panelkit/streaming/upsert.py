@@ -8,7 +8,8 @@ result doesn't depend on how rows are dealt to batches, and no state is kept in
 
 A stop at any moment loses nothing. The merged partitions are first written aside, and
 only when they are complete do they replace those of the table. A batch that is run
-again after a stop finds them there and replaces the partitions again.
+again after a stop finds them there and replaces the partitions again. The first batch
+replaces nothing and is written at once; after a stop it is merged with what is there.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelkit.catalog import KEY, PANEL_SCHEMA, PERIOD
 from panelkit.functions.calendar import parse_date
-from panelkit.sources.tables import current_panel, path_exists
+from panelkit.sources.tables import latest_loads, path_exists
 
 BUCKET = "bucket"
 BUCKETS = 8
@@ -41,12 +42,17 @@ def merge_batch(batch: DataFrame, batch_id: int, table_dir: str, merged_dir: str
     merged_dir = os.path.join(merged_dir, str(batch_id))
     if not path_exists(spark, os.path.join(merged_dir, "_SUCCESS")):
         rows = batch.withColumn(BUCKET, F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int"))
-        if path_exists(spark, table_dir):
+        first = not path_exists(spark, table_dir)
+        if not first:
             # As many rows as the batch touches months and buckets; they prune the table's partitions.
             touched = F.broadcast(rows.select(PERIOD, BUCKET).distinct())
             rows = rows.unionByName(_stored(spark, table_dir).join(touched, [PERIOD, BUCKET], "left_semi"))
-        current_panel(rows).repartition(PERIOD, BUCKET).write.mode("overwrite").partitionBy(PERIOD, BUCKET).parquet(merged_dir)
-    merged = _stored(spark, merged_dir).repartition(PERIOD, BUCKET)
+        merged = latest_loads(rows, BUCKET, (PERIOD, BUCKET, KEY))
+        merged.write.mode("overwrite").partitionBy(PERIOD, BUCKET).parquet(table_dir if first else merged_dir)
+        if first:
+            return
+    # Every file holds one month and bucket, so the rows are copied as they lie.
+    merged = _stored(spark, merged_dir)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD, BUCKET).parquet(table_dir)
 
 
