@@ -92,13 +92,11 @@ def product_holdings_long(cur: DataFrame, products: DataFrame, flags: list[str]
 
     ``item_id`` comes from the product table by column name.
     """
-    long = cur.select(
-        key, parse_date(period).alias(period),
-        F.explode(F.array(*[
-            F.struct(F.lit(f).alias("flag_column"), F.col(f).cast("int").alias("owned")) for f in flags
-        ])).alias("h"),
-    ).select(key, period, "h.flag_column", "h.owned")
-    return long.join(F.broadcast(products.select("flag_column", "item_id")), "flag_column").select(
+    # The date is parsed before rows are repeated.
+    wide = cur.select(key, parse_date(period).alias(period), F.array(*[F.col(f).cast("int") for f in flags]).alias("_owned"))
+    long = wide.select(key, period, F.posexplode("_owned").alias("_at", "owned"))
+    at = F.array_position(F.array(*[F.lit(f) for f in flags]), F.col("flag_column")).cast("int") - 1
+    return long.join(F.broadcast(products.select(at.alias("_at"), "flag_column", "item_id")), "_at").select(
         key, period, F.col("item_id").cast("int"), "flag_column", "owned"
     )
 
