@@ -117,3 +117,26 @@ def test_sample_takes_the_smallest_hashes(spark):
     for n in (0, 1, 17, 299, 300, 301):
         got = [r[0] for r in loading.sample_customers(rows, n, seed=9).select("ncodpers").collect()]
         assert sorted(got) == sorted(ranked[:n] * 2)
+
+
+def test_only_invalid_latest_loads_are_quarantined(spark):
+    # Made-up rows: customer 1 is corrected by a later load, customer 2 spoilt by one.
+    rows = [{"ncodpers": c, "fecha_dato": "2015-06-28", "ind_cco_fin_ult1": flag, "ingested_at": datetime(2015, month, 1)}
+            for c, flag, month in ((1, 7, 7), (1, 1, 8), (2, 1, 7), (2, 7, 8), (2, 7, 8))]
+    raw = panel_rows(spark, rows)
+    bad = loading.invalid_rows(raw)
+    assert [(r["ncodpers"], r["reason"]) for r in bad.collect()] == [(2, "ind_cco_fin_ult1 is not 0, 1 or null")]
+    assert bad.exceptAll(loading.split_valid(raw)[1].select(*bad.columns)).count() == 0
+    out = tempfile.mkdtemp(prefix="panelkit-load-")
+    assert [r["ncodpers"] for r in spark.read.parquet(loading_jobs.write_current_panel(raw, out)[0]).collect()] == [1]
+
+
+def test_report_counts_loads_without_a_hash_table_of_keys(spark):
+    loads = [(1, 7), (1, 7), (1, 8), (2, 7), (2, 7), (3, 7), (3, 8), (3, 9)]
+    raw = panel_rows(spark, [{"ncodpers": c, "fecha_dato": "2015-06-28", "ingested_at": datetime(2015, m, 1)} for c, m in loads])
+    report = loading.load_report(raw)
+    row = report.first()
+    assert (row["rows"], row["pairs"], row["repeats"], row["restated"], row["late_rows"]) == (8, 3, 2, 2, 3)
+    assert (row["first_load"], row["last_load"]) == (datetime(2015, 7, 1), datetime(2015, 9, 1))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate [") == 1
