@@ -31,14 +31,13 @@ def _all_items():
 
 def new_products(cur: DataFrame, flags: list[str] = FLAG_COLUMNS) -> DataFrame:
     """Per current row and item: 1 new, 0 not new, null when no row at t - 1."""
-    tr = with_transitions(cur, flags)
-    n = len(flags)
-    return tr.select(
-        KEY, parse_date(PERIOD).alias(PERIOD),
-        F.posexplode(F.array(*[
-            F.when(F.col("has_prev_month"), mask_bit(F.col("new_mask"), i)) for i in range(n)
-        ])).alias("item_id", "new"),
-    ).select(KEY, PERIOD, F.col("item_id").cast("int"), F.col("new").cast("int"))
+    # One mask per row, null without a row at t - 1. What stands beside explode is worked out for
+    # every repeated row, so dates and masks are made before.
+    known = with_transitions(cur, flags).select(
+        KEY, parse_date(PERIOD).alias(PERIOD), F.when(F.col("has_prev_month"), F.col("new_mask")).alias("new_mask"))
+    items = F.explode(F.array(*[F.lit(i) for i in range(len(flags))])).alias("item_id")
+    return known.select(KEY, PERIOD, "new_mask", items).select(
+        KEY, PERIOD, "item_id", mask_bit(F.col("new_mask"), F.col("item_id")).alias("new"))
 
 
 def _monthly_adoption_grid(cur: DataFrame, flags: list[str]) -> DataFrame:
