@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 def parse_date(col: str | Column) -> Column:
     """Strict ``yyyy-MM-dd`` parse; text that is not a real date gives null."""
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.try_to_date(c, "yyyy-MM-dd")
-    # The pattern parser accepts a few lenient spellings; require a round trip.
-    return F.when(F.date_format(parsed, "yyyy-MM-dd") == c, parsed)
+    # A cast is much faster than a date pattern, but also accepts other spellings and spaces.
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c.try_cast("date"))
 
 
 def month_number(col: str | Column) -> Column:
