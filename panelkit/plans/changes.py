@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.catalog import FLAG_COLUMNS
 from panelkit.operators import changes, cleaning
+from panelkit.operators.transitions import with_transitions
 from panelkit.plans.inputs import masked_panel, panel, products, raw_panel
 from panelkit.session import fresh_output_dir, materialize
 from panelkit.sources.tables import with_period_date
@@ -26,12 +28,17 @@ def repaired_change_events(spark: SparkSession, data_dir: str, out_dir: str | No
 
     The repairs take their statistics from the whole current panel, not only
     from rows with a change."""
-    events = changes.change_events(masked_panel(spark, data_dir))
-    cleaned = cleaning.clean_panel(materialize(spark, panel(spark, data_dir)))
-    attributes = [c for c in cleaned.columns if c not in events.columns and c not in FLAG_COLUMNS]
-    rows = events.join(cleaned.select("ncodpers", "fecha_dato", *attributes), ["ncodpers", "fecha_dato"])
-    last = [c for c in ("month", "month_id", "month_next_id", "variable", "value") if c in rows.columns]
-    rows = rows.select("ncodpers", "fecha_dato", *[c for c in attributes if c not in last], *last)
+    cur = panel(spark, data_dir)
+    masks = ["added_mask", "dropped_mask"]
+    # Changes are marked in the pass that finds the current rows, so that rows needn't be joined with their events.
+    cur = materialize(spark, with_transitions(cur).select(*[c for c in cur.columns if c not in FLAG_COLUMNS], *masks))
+    stats, provinces = cleaning.fit_cleaning(cur)
+    changed = cur.where((F.col("added_mask") != 0) | (F.col("dropped_mask") != 0))
+    rows = cleaning.apply_cleaning(changed, stats, provinces, flags=None, keep=masks)
+    months = changes.index_periods(with_period_date(cur.select("fecha_dato")))
+    attributes = [c for c in rows.columns if c not in ("ncodpers", "fecha_dato", "month", *masks)]
+    rows = rows.join(F.broadcast(months), "fecha_dato").select(
+        "ncodpers", "fecha_dato", *attributes, "month", "month_id", "month_next_id", F.inline(changes.changed_flags()))
     path = out_dir or fresh_output_dir(spark, "repaired_change_events")
     rows.write.partitionBy("fecha_dato").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
