@@ -70,10 +70,15 @@ def _monthly_counts(changes: DataFrame, flags: list[str]) -> DataFrame:
     return sums.select(PERIOD, F.inline(F.array(*each)))
 
 
+def narrow_loads(rows: DataFrame, flags: list[str] = FLAG_COLUMNS) -> DataFrame:
+    """What the changes need of extract rows: customer, month, load time and owned-item mask."""
+    return rows.select(KEY, PERIOD, LOADED_AT, flag_mask(flags).alias("mask"))
+
+
 def merge_changes(batch: DataFrame, batch_id: int, out_dir: str, flags: list[str] = FLAG_COLUMNS) -> None:
-    """Brings the tables in ``out_dir`` up to date with a batch of extract rows; doing it again changes nothing."""
+    """Brings the tables in ``out_dir`` up to date with a batch of ``narrow_loads``; doing it again changes nothing."""
     spark = batch.sparkSession
-    _write(batch.select(KEY, PERIOD, LOADED_AT, flag_mask(flags).alias("mask")), out_dir, "loads", batch_id)
+    _write(batch, out_dir, "loads", batch_id)
     loads = _table(spark, out_dir, "loads", LOADS_SCHEMA).where(F.col(BATCH) <= batch_id)
     arrived = loads.where(F.col(BATCH) == batch_id)
     months = arrived.select(PERIOD).distinct().select(
@@ -97,7 +102,8 @@ def merge_changes(batch: DataFrame, batch_id: int, out_dir: str, flags: list[str
 def start_change_stream(stream: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
                         flags: list[str] = FLAG_COLUMNS) -> StreamingQuery:
     """Maintains the tables ``loads``, ``events`` and ``count_deltas`` in ``out_dir``."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
+    # A batch is read with all columns of its stream, so the stream itself is narrowed.
+    writer = narrow_loads(stream, flags).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda batch, batch_id: merge_changes(batch, batch_id, out_dir, flags))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

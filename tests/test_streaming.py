@@ -77,7 +77,7 @@ def test_late_load_revises_events_and_a_repeated_batch_counts_once(spark):
                                for m, v in ((4, 1), (5, 0), (6, 0))])
     late = panel_rows(spark, [{"ncodpers": 1, "fecha_dato": "2015-05-28", flag: 1, "ingested_at": datetime(2015, 8, 1)}])
     for number, batch in enumerate((first, late, late)):
-        change_tables.merge_changes(batch, min(number, 1), out)
+        change_tables.merge_changes(change_tables.narrow_loads(batch), min(number, 1), out)
         events = [(str(r.fecha_dato), r.variable, r.value) for r in change_tables.read_events(spark, out).collect()]
         assert events == [(f"2015-0{5 if number == 0 else 6}-28", flag, "Dropped")]
         counts = change_tables.read_counts(spark, out)
