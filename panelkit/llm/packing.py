@@ -14,8 +14,8 @@ no task has to wait for another one.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,17 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from panelkit.llm.common import join_lookup, map_texts, text_slices
 from panelkit.session import materialize
 
 SEQUENCE = 2048
 END = 1
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 400_000
+JOINED_WORDS = 5000
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 22
 
 # Kinds of bytes: others are 0. A word opens where one kind follows another as listed in OPENS.
 SPACE, LETTER, MARK = 1, 2, 3
@@ -41,70 +42,107 @@ KINDS = bytes(SPACE if b in b" \t\n\v\f\r" else MARK if b in b".,!?%$&*#;:" else
 OPENS = bytes((before == SPACE and after != SPACE) or (before, after) in ((LETTER, MARK), (MARK, LETTER))
               for before in range(4) for after in range(4)).ljust(256)
 BLANKS = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+# The letters from U+00C0 to U+00FF are this byte and another one; two signs among them are no letters.
+LATIN, TIMES, DIVIDED = 0xC3, 0x97, 0xB7
+BYTE_SPACE = "\u0120"  # what a space is written as when a text's bytes are turned into characters
+
+
+def _kinds(data: bytes) -> np.ndarray:
+    """The kind of each byte of UTF-8 text."""
+    kind = np.frombuffer(bytearray(data.translate(KINDS)), np.uint8)
+    raw = np.frombuffer(data, np.uint8)
+    first = np.flatnonzero(raw == LATIN)
+    first = first[(raw[first + 1] != TIMES) & (raw[first + 1] != DIVIDED)]
+    kind[first] = kind[first + 1] = LETTER
+    return kind
+
+
+def _bounds(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The bytes of all texts behind each other, and where each begins and the last one ends."""
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1]
+    return memoryview(texts.buffers()[2] or b"")[ends[0]:ends[-1]].tobytes(), ends - ends[0]
+
+
+def _binary(data, bounds: np.ndarray) -> pa.Array:
+    """Binary values that lie behind each other in ``data``."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [
+        None, pa.py_buffer(bounds), pa.py_buffer(data)]).cast(pa.binary())
 
 
 class WordTokenizer:
-    """Token ids of whole texts for tokenizers that drop white space and never join
-    letters with punctuation.
+    """Token ids of whole texts for tokenizers that drop white space, never join
+    letters with punctuation and have ids of their own for the ends of words.
 
     Such a tokenizer gives a text the ids of its words one after the other, so
-    each different word is encoded once and remembered. Two generations of up to
-    ``KNOWN_WORDS`` words are kept: when the younger one is full it becomes the older
-    one, and words that still occur move on to the next.
+    each different word is encoded once and remembered. Words and ids are kept in flat
+    arrays; when there are more than ``KNOWN_WORDS``, the half that was used most stays, and old uses count less.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.whole = Tokenizer.from_file(path)
-        # Lower-case ASCII letters stand for themselves; for them the model alone gives the same ids.
-        self.bare = Tokenizer(self.whole.model)
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        plain = [w.isalpha() for w in words]  # of bytes only ASCII letters count
-        lower = iter(self.bare.encode_batch_fast(
-            [w.lower().decode() for w, p in zip(words, plain) if p], add_special_tokens=False))
-        other = iter(self.whole.encode_batch_fast(
-            [w.decode() for w, p in zip(words, plain) if not p], add_special_tokens=False))
-        return [array("I", next(lower if p else other).ids).tobytes() for p in plain]
-
-    def _lookup(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word."""
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.older = {}, self.known
-        known, older = self.known, self.older
-        unknown = [w for w in words if w not in known]
-        known.update((w, older[w]) for w in unknown if w in older)
-        new = list({w for w in unknown if w not in older})
-        known.update(zip(new, self._encode(new)))
-        return [known[w] for w in words]
+        # Lower-case letters need no more than this; words of other characters go through all steps.
+        self.letters = Tokenizer(self.whole.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False), pre_tokenizers.CharDelimiterSplit(BYTE_SPACE)])
+        vocabulary, suffix = self.whole.get_vocab(), self.whole.model.end_of_word_suffix
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.words = pa.array([], pa.large_string())
+        self.sizes, self.used, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _encode(self, words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The words in another order, their numbers of ids, and the ids behind each other."""
+        data, ends = _bounds(words)
+        letters = np.append(0, np.cumsum(_kinds(data) == LETTER))[ends]
+        plain = (np.diff(letters) == np.diff(ends)) & (np.diff(ends) > 0)
+        simple, others = words.filter(pa.array(plain)), words.filter(pa.array(~plain))
+        joined = [" ".join(simple[i:i + JOINED_WORDS].to_pylist()).lower() for i in range(0, len(simple), JOINED_WORDS)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *(
+            np.array(e.ids, np.uint32) for e in self.letters.encode_batch_fast(joined, add_special_tokens=False))])
+        sizes = np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+        rest = [e.ids for e in self.whole.encode_batch_fast(others.to_pylist(), add_special_tokens=False)]
+        return (pa.concat_arrays([simple, others]), np.append(sizes, np.fromiter(map(len, rest), np.int64, len(rest))),
+                np.append(ids, np.fromiter(chain.from_iterable(rest), np.uint32)))
+
+    def _lookup(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands among the known ones, to which it is added if need be."""
+        if len(self.words) > KNOWN_WORDS:
+            stay = np.zeros(len(self.words), bool)
+            stay[np.argsort(self.used, kind="stable")[-KNOWN_WORDS // 2:]] = True
+            self.used //= 2
+            self.words, self.ids = self.words.filter(pa.array(stay)), self.ids[np.repeat(stay, self.sizes)]
+            self.sizes, self.used = self.sizes[stay], self.used[stay]
+        at = pc.index_in(words, value_set=self.words)
+        new = words.filter(at.is_null()).unique()
+        if len(new):
+            new, sizes, ids = self._encode(new)
+            at = pc.coalesce(at, pc.add(pc.index_in(words, value_set=new), pa.scalar(len(self.words), pa.int32())))
+            self.words, self.ids = pa.concat_arrays([self.words, new]), np.append(self.ids, ids)
+            self.sizes, self.used = np.append(self.sizes, sizes), np.append(self.used, np.zeros(len(new), np.int64))
+        at = at.to_numpy()
+        self.used[at] += 1  # words that differ in white space only count once
+        return at
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts behind each other, and the number of ids of each text."""
-        texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")])
-        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1]
-        data = memoryview(texts.buffers()[2] or b"")[ends[0]:ends[-1]].tobytes()
-        ends = ends - ends[0]
+        data, ends = _bounds(pa.concat_arrays([pc.fill_null(texts.cast(pa.large_string()), "")]))
         if not data:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        kind = np.frombuffer(data.translate(KINDS), np.uint8)
+        kind = _kinds(data)
         opens = np.ones(len(data), bool)
         opens[1:] = np.frombuffer((kind[:-1] << 2 | kind[1:]).tobytes().translate(OPENS), bool)
         opens[ends[:-1][ends[:-1] < len(data)]] = True
         starts = np.flatnonzero(opens)
-        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [
-            None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data.translate(BLANKS))]).dictionary_encode()
-
-        words = [w.rstrip(b" ") for w in pieces.dictionary.to_pylist()]
-        ids = self._lookup(words)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        which = pieces.indices.to_numpy()
-        counts = sizes[which]
+        pieces = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(data))),
+                                                  pa.py_buffer(data.translate(BLANKS))).dictionary_encode()
+
+        which = self._lookup(pc.ascii_rtrim(pieces.dictionary, " "))[pieces.indices.to_numpy()]
+        counts = self.sizes[which]
         total = np.append(0, np.cumsum(counts))
-        first = np.append(0, np.cumsum(sizes)[:-1])
+        first = np.append(0, np.cumsum(self.sizes)[:-1])
         at = np.repeat(first[which] - total[:-1], counts) + np.arange(total[-1])
-        return np.frombuffer(b"".join(ids), np.uint32)[at], np.diff(total[np.searchsorted(starts, ends)])
+        return self.ids[at], np.diff(total[np.searchsorted(starts, ends)])
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end: int = END, key: str = "doc_id", text: str = "text",
@@ -124,9 +162,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end: int = END, key: str = "doc_id
             for name, n in zip(batch["source"].to_pylist(), (counts + 1).tolist()):
                 before.append(queued.get(name, 0))
                 queued[name] = before[-1] + n
-            packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [
-                None, pa.py_buffer(np.append(0, ends) * 4), pa.py_buffer(ids)]).cast(pa.binary())
-            yield pa.record_batch([batch["id"], batch["source"], pa.array(counts + 1), packed,
+            yield pa.record_batch([batch["id"], batch["source"], pa.array(counts + 1), _binary(ids, np.append(0, ends) * 4),
                                    pa.array(np.full(len(counts), task, np.int32)), pa.array(before, pa.int64())],
                                   names=["id", "source", "tokens", "ids", "task", "before"])
 
@@ -209,14 +245,14 @@ def pack(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end: int = E
             rest = (length - room)[over]
             length[over] = room[over]
             length = np.insert(length, over + 1, rest)
-            ids = batch["ids"].to_pylist()
-            pieces = [memoryview(ids[r])[4 * s:4 * (s + n)] for r, s, n in zip(
-                row.tolist(), start.tolist(), length.tolist())]
             at = pa.array(row)
+            # The pieces follow each other as the ids do, so that only the bounds differ. (Arrow never
+            # frees memoryviews that it makes an array of.)
+            pieces = _binary(_bounds(batch["ids"].cast(pa.large_binary()))[0], np.append(0, np.cumsum(length)) * 4)
             yield pa.record_batch(
                 [batch["id"].take(at), batch["source"].take(at), pa.array(start), pa.array(length),
                  pa.array(tokens[row]), pa.array(place // sequence), pa.array(place % sequence),
-                 pa.array(pieces, pa.binary())],
+                 pieces],
                 names=["id", "source", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
     same_queue = F.col("source").eqNullSafe(F.col("_source")) & (F.col("task") == F.col("_task"))

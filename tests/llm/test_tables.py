@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import gzip
+import itertools
 import os
 import tempfile
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -143,3 +146,34 @@ def test_packing_is_an_exact_round_trip(spark):
             assert sum(p.length for p in parts) == 256
             assert all(abs(sum(p.length for p in parts if p.source == s) - 256 * share) <= len(shares) for s, share in shares.items())
     assert packing.pack(docs.where(F.lit(False)), vocabulary()).count() == 0
+
+
+def test_words_have_the_ids_of_whole_texts(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 20)  # so that words are forgotten and met again
+    monkeypatch.setattr(packing, "JOINED_WORDS", 3)
+    texts = [None, "", "  ", "É. ÀB×c÷d ÿŸß", "l'été d'Évian's", "</w> a</w>b é</w>", "Σας ΣΑΣ İs e\u0301 .\u0338 \0 a\0b", "12a3é!é x.y\n"]
+    texts += [f"{a}{b}, {b}{a} {i}" for i, (a, b) in enumerate(itertools.product(["on", "Über", "ñ", "ing"], repeat=2))]
+    words, whole = packing.WordTokenizer(vocabulary()), Tokenizer.from_file(vocabulary())
+    for at in [*range(0, len(texts), 3)] * 2:
+        ids, counts = words.encode(pa.array(texts[at:at + 3], pa.string()))
+        expected = [whole.encode(t or "", add_special_tokens=False).ids for t in texts[at:at + 3]]
+        assert counts.tolist() == [len(e) for e in expected] and ids.tolist() == [i for e in expected for i in e]
+
+
+def test_packing_keeps_no_ids_in_memory(spark):
+    def memory(batches):
+        for batch in batches:
+            time.sleep(0.2)  # so that every worker gets a task
+            with open("/proc/self/status") as status:
+                used = next(int(line.split()[1]) >> 10 for line in status if line.startswith("RssAnon"))
+            yield pa.record_batch([pa.array([used])], names=["mb"])
+
+    def most():
+        return spark.range(16, numPartitions=16).mapInArrow(memory, "mb long").agg(F.max("mb")).first()[0]
+
+    docs = spark.range(500, numPartitions=1).select(
+        F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.repeat(F.lit("a "), 100_000).alias("text"))
+    before = most()
+    # 50 million ids, 200 MB, are cut by one task.
+    assert packing.pack(docs, vocabulary()).agg(F.sum("length")).first()[0] == 500 * 100_001
+    assert most() < before + 130
