@@ -31,6 +31,7 @@ from panelkit.session import materialize
 SEQUENCE = 2048
 END = 1
 KNOWN_WORDS = 400_000
+KNOWN_BYTES = 32 << 20
 JOINED_WORDS = 5000
 
 SLICE_BYTES = 1 << 22
@@ -75,7 +76,7 @@ class WordTokenizer:
 
     Such a tokenizer gives a text the ids of its words one after the other, so
     each different word is encoded once and remembered. Words and ids are kept in flat
-    arrays; when there are more than ``KNOWN_WORDS``, the half that was used most stays, and old uses count less.
+    arrays; when there are more than ``KNOWN_WORDS`` or ``KNOWN_BYTES``, the half that was used most stays, and old uses count less.
     """
 
     def __init__(self, path: str):
@@ -107,9 +108,9 @@ class WordTokenizer:
 
     def _lookup(self, words: pa.Array) -> np.ndarray:
         """Where each word stands among the known ones, to which it is added if need be."""
-        if len(self.words) > KNOWN_WORDS:
+        if len(self.words) > KNOWN_WORDS or self.words.nbytes > KNOWN_BYTES:
             stay = np.zeros(len(self.words), bool)
-            stay[np.argsort(self.used, kind="stable")[-KNOWN_WORDS // 2:]] = True
+            stay[np.argsort(self.used, kind="stable")[len(stay) // 2:]] = True
             self.used //= 2
             self.words, self.ids = self.words.filter(pa.array(stay)), self.ids[np.repeat(stay, self.sizes)]
             self.sizes, self.used = self.sizes[stay], self.used[stay]
